@@ -42,6 +42,9 @@ def write_clustered_days(
     cluster_by: list[str] | None = None,
     load_column: str | None = None,
     tie_breakers: list[str] | None = None,
+    observation=None,
+    metrics: list | None = None,
+    drop_after_observe: list[str] | None = None,
 ) -> None:
     """Write rows into a ``date``-partitioned table, replacing the days they touch.
 
@@ -55,13 +58,21 @@ def write_clustered_days(
     so a rerun of one load (say one daily shard that also holds late rows of
     the previous day) replaces exactly what that load wrote earlier and
     leaves other loads of the same date alone.
+
+    ``observation`` with ``metrics`` collects aggregates of the written rows
+    in the same pass. It is attached after the range exchange, whose
+    sampling pass would otherwise count every row twice; columns in
+    ``drop_after_observe`` are then left out of the files.
     """
     cluster_by = list(cluster_by or [])
     keys = [date_column, *cluster_by, *(tie_breakers or [])]
     parts = [date_column] + ([load_column] if load_column else [])
-    arranged = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(
-        *[date_column, *cluster_by]
-    )
+    arranged = df.repartitionByRange(*[F.col(k) for k in keys])
+    if observation is not None:
+        arranged = arranged.observe(observation, *metrics)
+    if drop_after_observe:
+        arranged = arranged.drop(*drop_after_observe)
+    arranged = arranged.sortWithinPartitions(*[date_column, *cluster_by])
     (
         arranged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
