@@ -543,3 +543,22 @@ SELECT p.productSKU AS productSKU, count(*) AS views
 FROM ({_HITS_SQL}) x, unnest(x.hit.product) AS u(p)
 WHERE p.isImpression GROUP BY p.productSKU
 """
+
+_DAY = "FROM (SELECT * FROM visit_sessions WHERE shard = '20240328') v,"
+
+# Daily load for as_of 2024-03-30: rows per flat table and region of shard 20240328.
+FLAT_TABLES_DAILY_LOAD_SQL = f"""
+SELECT r.flat_table, r.region, coalesce(c.rows, 0) AS rows
+FROM (SELECT * FROM (VALUES ('hit'), ('product'), ('promotion')) t(flat_table),
+                    (VALUES ('APJ'), ('LAM'), ('EMEA')) g(region)) r
+LEFT JOIN (
+  SELECT 'hit' AS flat_table, region, count(*) AS rows
+  FROM ({HIT_FLAT_TABLE_SQL.replace("FROM visit_sessions v,", _DAY)}) GROUP BY region
+  UNION ALL
+  SELECT 'product', x.region, count(*)
+  FROM ({_HITS_SQL.replace("FROM visit_sessions v,", _DAY)}) x, unnest(x.hit.product) GROUP BY x.region
+  UNION ALL
+  SELECT 'promotion', x.region, count(*)
+  FROM ({_HITS_SQL.replace("FROM visit_sessions v,", _DAY)}) x, unnest(x.hit.promotion) GROUP BY x.region
+) c USING (flat_table, region)
+"""
