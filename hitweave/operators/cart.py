@@ -99,18 +99,28 @@ def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(batch.select(*CART_COLUMNS))
 
 
-def keep_latest_date(df: DataFrame, countries: list[str] = RETENTION_COUNTRIES) -> DataFrame:
+def newest_dates(frames: list[DataFrame], countries: list[str] = RETENTION_COUNTRIES) -> DataFrame:
+    """Newest ``Date`` per listed country over all ``frames`` (one row per country)."""
+    per_frame = [
+        f.where(F.col("Country").isin(countries)).groupBy("Country").agg(F.max("Date").alias("_newest"))
+        for f in frames
+    ]
+    union = reduce(lambda a, b: a.unionByName(b), per_frame)
+    return union.groupBy(F.col("Country").alias("_country")).agg(F.max("_newest").alias("_newest"))
+
+
+def keep_latest_date(
+    df: DataFrame, countries: list[str] = RETENTION_COUNTRIES, newest: DataFrame | None = None
+) -> DataFrame:
     """Drop rows of listed countries older than that country's newest ``Date``.
 
     Other countries and NULL dates stay; a listed country without rows is
     simply absent. The newest dates are one row per country, broadcast after
-    a size check.
+    a size check. ``newest`` may give them precomputed (see ``newest_dates``)
+    so that ``df`` is not computed twice.
     """
-    newest = (
-        df.where(F.col("Country").isin(countries))
-        .groupBy(F.col("Country").alias("_country"))
-        .agg(F.max("Date").alias("_newest"))
-    )
+    if newest is None:
+        newest = newest_dates([df], countries)
     joined = df.join(bounded_broadcast(newest), F.col("Country") == F.col("_country"), "left")
     older = F.col("Date") < F.col("_newest")
     return joined.where(~F.coalesce(older, F.lit(False))).drop("_country", "_newest")
@@ -176,9 +186,13 @@ def replay_syncs(
         return state.select(*CART_COLUMNS), marks
     merged = merge_runs(state, pending.distinct())
     marks.update(taken)
-    return keep_latest_date(merged, countries), marks
+    # A merge deletes only rows whose key (country and date included) it inserts
+    # again, so the newest date per country is that of the state and batches.
+    newest = newest_dates([state, pending], countries)
+    return keep_latest_date(merged, countries, newest), marks
 
 
 def merge_one_run(state: DataFrame, batch: DataFrame, countries: list[str] = RETENTION_COUNTRIES) -> DataFrame:
     """One sync: upsert the whole batch at once, then trim old dates."""
-    return keep_latest_date(upsert(state, batch), countries)
+    newest = newest_dates([state, batch], countries)
+    return keep_latest_date(upsert(state, batch), countries, newest)

@@ -20,7 +20,7 @@ from hitweave.functions import params, timekeys
 from hitweave.operators import ledger as lg
 from hitweave.operators import reconcile as rc
 from hitweave.operators.common import bounded_broadcast, tag, union_all
-from hitweave.session import configure, workspace
+from hitweave.session import configure, shared_root, workspace
 from hitweave.sources.shards import shard_counts, shard_landed
 from hitweave.sources.state import VersionedTable
 from hitweave.sources.tables import read_table, table_path
@@ -177,9 +177,13 @@ def backfill_ledger(
       that appends to it or drops one of its rows, so only those runs are
       evaluated, per entry.
     """
+    spark = snapshots.sparkSession
     schedule = bounded_broadcast(replay_schedule(snapshots, rollover, retention_days))
     held = lg.hold_back(snapshots)
-    appended = held.join(schedule, ["export_id", "days_back"], "inner")
+    # Three results read the appended rows; write them once to the shared
+    # checkpoint folder rather than recompute the staging for each.
+    shared_root(spark)
+    appended = held.join(schedule, ["export_id", "days_back"], "inner").checkpoint(eager=True)
     ledger = appended.where(F.col("expires_at").isNull()).select(*lg.LEDGER_COLUMNS)
     clean = lg.absolute(lg.first_seen(ledger))
     return ledger, clean, _replayed_alerts(appended)
