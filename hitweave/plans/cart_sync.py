@@ -246,6 +246,21 @@ def cart_sync_restart(
     return resumed.table.read()
 
 
+def cart_state_database_read(
+    spark: SparkSession,
+    tables: str,
+    url: str,
+    properties: dict[str, str],
+    table: str = "cart_state",
+    readers: int = 8,
+) -> DataFrame:
+    """Load the cart table into the serving database and read it back in ``readers`` ranges of ``Date``."""
+    from hitweave.sources.jdbc import serve_and_read_back
+
+    configure(spark)
+    return serve_and_read_back(_state(spark, tables), url, table, properties, "Date", readers)
+
+
 def cart_csv_round_trip(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the cart exports as CSV with a header and read them back unchanged."""
     configure(spark)

@@ -174,6 +174,47 @@ def visitor_session_history(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# A session counts as engaged with this much engagement time, this many page views,
+# or any purchase.
+ENGAGED_MSEC = 10_000
+ENGAGED_PAGE_VIEWS = 2
+
+
+def session_engagement_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions, engaged sessions and engagement time per region, country and local date.
+
+    A session is engaged when its ``engagement_time_msec`` parameters add up to
+    at least ten seconds, it has two or more page views, or it has a purchase.
+    Everything per session is one aggregate next to the last country, so the
+    events are read once.
+    """
+    configure(spark)
+    keyed = sess.with_session_keys(read_table(spark, tables, "web_events")).where(
+        F.col("visitStartTime").isNotNull()
+    )
+    engagement = params.event_param("event_params", "engagement_time_msec", "int_value")
+    order = F.struct(F.col("event_timestamp"), F.col("_country"))
+    per_session = keyed.groupBy(*sess.SESSION_KEYS).agg(
+        F.max_by(F.col("_country"), order).alias("Country"),
+        F.coalesce(F.sum(engagement), F.lit(0)).alias("engagement_msec"),
+        F.count_if(F.col("event_name") == F.lit("page_view")).alias("page_views"),
+        F.count_if(F.col("event_name") == F.lit("purchase")).alias("purchases"),
+    )
+    engaged = (
+        (F.col("engagement_msec") >= ENGAGED_MSEC)
+        | (F.col("page_views") >= ENGAGED_PAGE_VIEWS)
+        | (F.col("purchases") > 0)
+    )
+    dated = sess.session_local_dates(per_session, read_table(spark, tables, "country_zones")).where(
+        F.col("Country").isNotNull() & F.col("Local_Date").isNotNull()
+    )
+    return dated.groupBy("region", "Country", "Local_Date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(engaged).alias("engaged_sessions"),
+        F.sum("engagement_msec").cast("bigint").alias("engagement_msec"),
+    )
+
+
 # --- Reference SQL (DuckDB dialect) over tables registered by export name ---
 
 _EVENT_KEYS_SQL = """
@@ -285,3 +326,25 @@ SELECT list_filter(event_params, lambda p: p.key = 'v01')[1].value.string_value
        count(DISTINCT user_pseudo_id) AS visitors
 FROM web_events GROUP BY ALL
 """
+
+SESSION_ENGAGEMENT_BY_COUNTRY_SQL = f"""
+WITH ev AS (
+  SELECT *, list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value AS eng
+  FROM ({_EVENT_KEYS_SQL}) WHERE s IS NOT NULL),
+last AS ({_LAST_COUNTRY_SQL}),
+per AS (
+  SELECT region, user_pseudo_id, s, coalesce(sum(eng), 0) AS eng,
+    count(*) FILTER (WHERE event_name = 'page_view') AS pv,
+    count(*) FILTER (WHERE event_name = 'purchase') AS buys
+  FROM ev GROUP BY ALL),
+dated AS (
+  SELECT l.region, l.Country, CAST(timezone(z.time_zone, to_timestamp(l.s)) AS DATE) AS Local_Date,
+    p.eng, p.pv, p.buys
+  FROM last l
+  JOIN per p ON p.region = l.region AND p.user_pseudo_id IS NOT DISTINCT FROM l.user_pseudo_id AND p.s = l.s
+  JOIN country_zones z ON z.region = l.region AND z.country = l.Country)
+SELECT region, Country, Local_Date, count(*) AS sessions,
+  count(*) FILTER (WHERE eng >= 10000 OR pv >= 2 OR buys > 0) AS engaged_sessions,
+  sum(eng) AS engagement_msec
+FROM dated GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ CASES = [
     (cv.shard_range_scan, cv.SHARD_RANGE_SCAN_SQL),
     (cv.sessions_by_country_day, cv.SESSIONS_BY_COUNTRY_DAY_SQL),
     (cv.visitor_session_history, cv.VISITOR_SESSION_HISTORY_SQL),
+    (cv.session_engagement_by_country, cv.SESSION_ENGAGEMENT_BY_COUNTRY_SQL),
 ]
 
 
