@@ -384,7 +384,14 @@ def missing_transactions(
     if not shard_landed(events, newest["day"]):
         return None
     day_events = events.where(F.col("shard") == F.lit(newest["day"]))
-    return rc.find_missing(rc.purchase_minutes(day_events), read_table(spark, tables, "revenue_ledger"))
+    ledger = read_table(spark, tables, "revenue_ledger")
+    # A match needs an equal hour key, whose day is an event_date of the shard's
+    # purchases (a handful of days), so only that key range of the ledger is read.
+    days = rc.purchases(day_events).agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
+    if days["lo"] is not None:
+        key = F.col("hour_of_the_day")
+        ledger = ledger.where((key >= F.lit(days["lo"])) & (key <= F.lit(days["hi"] + "\uffff")))
+    return rc.find_missing(rc.purchase_minutes(day_events), ledger)
 
 
 def missing_transactions_check(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
