@@ -371,6 +371,31 @@ def _child_rows_from(visits: DataFrame, child: str, keep: list[str], hit_fields:
     return hits.withColumn("item", F.explode(F.col(f"hit.{child}")))
 
 
+def visit_page_depth(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and device: visits, transacting visits and page hits before the first transaction.
+
+    Computed with array functions on each visit row (the position of the first
+    ``TRANSACTION`` hit and a filter over the hits before it), so hits are never
+    unnested; repeated copies of a visit count once.
+    """
+    configure(spark)
+    visits = read_table(spark, tables, "visit_sessions")
+    types = F.col("hits.type")
+    first_purchase = F.array_position(F.coalesce(types, F.array().cast("array<string>")), "TRANSACTION")
+    before = F.slice(types, F.lit(1), F.greatest(first_purchase - 1, F.lit(0)))
+    per_visit = visits.select(
+        "session_id", "date",
+        F.col("device.deviceCategory").alias("device_category"),
+        (first_purchase > 0).alias("transacted"),
+        F.when(first_purchase > 0, F.size(F.filter(before, lambda t: t == F.lit("PAGE")))).alias("pages"),
+    ).dropDuplicates(["session_id"])
+    return per_visit.groupBy("date", "device_category").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if("transacted").alias("transacting_visits"),
+        F.avg("pages").alias("avg_pages_before_transaction"),
+    )
+
+
 def approx_top_viewed_skus(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` SKUs with the most impressions.
 
@@ -562,3 +587,15 @@ LEFT JOIN (
   FROM ({_HITS_SQL.replace("FROM visit_sessions v,", _DAY)}) x, unnest(x.hit.promotion) GROUP BY x.region
 ) c USING (flat_table, region)
 """
+
+VISIT_PAGE_DEPTH_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (session_id) session_id, date, device.deviceCategory AS device_category,
+    coalesce(list_position(list_transform(hits, lambda h: h.type), 'TRANSACTION'), 0) AS pos,
+    list_transform(hits, lambda h: h.type) AS types
+  FROM visit_sessions)
+SELECT date, device_category, count(*) AS visits, count(*) FILTER (WHERE pos > 0) AS transacting_visits,
+  avg(CASE WHEN pos > 0 THEN len(list_filter(types[1:pos - 1], lambda t: t = 'PAGE')) END)
+    AS avg_pages_before_transaction
+FROM v GROUP BY ALL
+"""

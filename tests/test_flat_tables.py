@@ -24,6 +24,7 @@ CASES = [
     (ft.product_performance_daily, ft.PRODUCT_PERFORMANCE_DAILY_SQL),
     (ft.promotion_reach_by_day, ft.PROMOTION_REACH_BY_DAY_SQL),
     (ft.experiment_variant_conversion, ft.EXPERIMENT_VARIANT_CONVERSION_SQL),
+    (ft.visit_page_depth, ft.VISIT_PAGE_DEPTH_SQL),
 ]
 
 
