@@ -396,6 +396,33 @@ def visit_page_depth(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# E-commerce action types of a hit in the visit export: product detail view, add to
+# cart, checkout, completed purchase.
+FUNNEL_STEPS = {"product_views": "2", "adds_to_cart": "3", "checkouts": "5", "purchases": "6"}
+
+
+def checkout_funnel_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and device: visits, and visits reaching each checkout step.
+
+    A visit reaches a step when any of its hits carries that action type;
+    the test is an ``array_contains`` on the hits' action types, so only that
+    nested field is read and hits are never unnested. Repeated copies of a
+    visit count once.
+    """
+    configure(spark)
+    visits = read_table(spark, tables, "visit_sessions")
+    actions = F.col("hits.eCommerceAction.action_type")
+    per_visit = visits.select(
+        "session_id", "date",
+        F.col("device.deviceCategory").alias("device_category"),
+        *[F.coalesce(F.array_contains(actions, code), F.lit(False)).alias(step)
+          for step, code in FUNNEL_STEPS.items()],
+    ).dropDuplicates(["session_id"])
+    return per_visit.groupBy("date", "device_category").agg(
+        F.count(F.lit(1)).alias("visits"), *[F.count_if(step).alias(step) for step in FUNNEL_STEPS]
+    )
+
+
 def approx_top_viewed_skus(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The ``k`` SKUs with the most impressions.
 
@@ -599,3 +626,16 @@ SELECT date, device_category, count(*) AS visits, count(*) FILTER (WHERE pos > 0
     AS avg_pages_before_transaction
 FROM v GROUP BY ALL
 """
+
+CHECKOUT_FUNNEL_BY_DAY_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (session_id) session_id, date, device.deviceCategory AS device_category,
+    list_transform(hits, lambda h: h.eCommerceAction.action_type) AS a
+  FROM visit_sessions)
+SELECT date, device_category, count(*) AS visits,
+  count(*) FILTER (WHERE list_contains(a, '2')) AS product_views,
+  count(*) FILTER (WHERE list_contains(a, '3')) AS adds_to_cart,
+  count(*) FILTER (WHERE list_contains(a, '5')) AS checkouts,
+  count(*) FILTER (WHERE list_contains(a, '6')) AS purchases
+FROM v GROUP BY ALL
+"""

@@ -25,6 +25,7 @@ CASES = [
     (ft.promotion_reach_by_day, ft.PROMOTION_REACH_BY_DAY_SQL),
     (ft.experiment_variant_conversion, ft.EXPERIMENT_VARIANT_CONVERSION_SQL),
     (ft.visit_page_depth, ft.VISIT_PAGE_DEPTH_SQL),
+    (ft.checkout_funnel_by_day, ft.CHECKOUT_FUNNEL_BY_DAY_SQL),
 ]
 
 
