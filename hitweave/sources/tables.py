@@ -71,10 +71,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     ``root/name.parquet`` may be one file or a folder of files, for instance
     one sub-folder per daily shard.
     """
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    if name not in SCHEMAS:
+        return spark.read.parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    # Partition folders (shard=...) come last when read; keep the declared order.
+    return df.select(*columns_of(name))
 
 
 def columns_of(name: str) -> list[str]:
@@ -82,9 +83,9 @@ def columns_of(name: str) -> list[str]:
     names, depth, start = [], 0, 0
     ddl = SCHEMAS[name] + ","
     for i, ch in enumerate(ddl):
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
             names.append(ddl[start:i].strip().split(" ", 1)[0])
