@@ -85,7 +85,7 @@ def newest_batches(exports: DataFrame, marks: dict[str, int] | None = None) -> t
 def replaced_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Target rows whose key equals a batch row's key; a NULL key part never matches."""
     keys = batch.select(*UPSERT_KEYS).distinct()
-    return target.join(keys, UPSERT_KEYS, "left_semi")
+    return target.join(keys, UPSERT_KEYS, "left_semi").select(*target.columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
     NULL key part are never replaced, so they accumulate.
     """
     keys = batch.select(*UPSERT_KEYS).distinct()
-    kept = target.select(*CART_COLUMNS).join(keys, UPSERT_KEYS, "left_anti")
+    kept = target.select(*CART_COLUMNS).join(keys, UPSERT_KEYS, "left_anti").select(*CART_COLUMNS)
     return kept.unionByName(batch.select(*CART_COLUMNS))
 
 

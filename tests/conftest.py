@@ -119,7 +119,12 @@ def duck_rows(con, sql, columns):
 
 
 def assert_same_rows(df, con, sql, columns=None):
-    """The Spark result and the SQL result hold the same rows, repeats included."""
+    """The Spark result and the SQL result hold the same rows, repeats included.
+
+    Without ``columns`` the two must also have the same columns in the same order.
+    """
+    if columns is None:
+        assert df.columns == con.sql(sql).columns
     columns = columns or df.columns
     got = spark_rows(df, columns)
     want = duck_rows(con, sql, columns)
