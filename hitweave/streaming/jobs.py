@@ -25,6 +25,8 @@ from hitweave.sources.state import VersionedTable
 from hitweave.sources.tables import SCHEMAS
 
 SECONDS_PER_DAY = 86_400
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -172,8 +174,15 @@ def revenue_by_minute_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write closed revenue minutes to Parquet at ``out``; the file sink log makes it exactly-once."""
+    """Write closed revenue minutes to Parquet at ``out``; the file sink log makes it exactly-once.
+
+    Open windows of up to ``lateness`` of traffic are state; unless the session
+    names a state store already, they are kept in RocksDB on local disk (with
+    checkpointed changes) rather than on the JVM heap.
+    """
     configure(spark)
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
     events = file_stream(spark, events_folder, SCHEMAS["web_events"], files_per_batch)
     writer = revenue_by_minute(events, lateness).writeStream.outputMode("append").format("parquet")
     return _run(writer.option("path", out), checkpoint, available_now)
