@@ -25,6 +25,8 @@ from hitweave.sources.state import VersionedTable
 from hitweave.sources.tables import SCHEMAS
 
 SECONDS_PER_DAY = 86_400
+# Append-only stream tables are rewritten into one folder past this many folders.
+MAX_SEGMENTS = 64
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -107,6 +109,7 @@ class FirstSeenLedger:
         cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
         fresh = new.join(old, cond, "left_anti").select(*[F.col(f"n.{c}").alias(c) for c in lg.LEDGER_COLUMNS])
         self.rows.append(fresh, run=batch_id)
+        self.rows.compact(MAX_SEGMENTS)
         candidates.unpersist()
 
 
@@ -216,6 +219,7 @@ class IncrementalCountryView:
         wanted = (F.col("region") == F.lit(self.region)) & (F.col("shard") >= F.lit(self.start))
         rows = batch.where(wanted).persist()
         self.history.append(rows, run=batch_id)
+        self.history.compact(MAX_SEGMENTS)
         if self.view.has_run(batch_id):
             rows.unpersist()
             return

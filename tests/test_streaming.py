@@ -163,3 +163,19 @@ def test_country_view_follows_a_session_that_changes_country(spark, tmp_path):
     view.apply(late, 1)
     view.apply(late, 1)
     assert sorted(r["event_id"] for r in view.view.read().collect()) == [2, 4]
+
+
+def test_compaction_keeps_rows_and_runs(spark, tmp_path):
+    from hitweave.sources.state import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"), "a bigint, b string")
+    for run in range(5):
+        table.append(spark.createDataFrame([(run, "x"), (run, None)], "a bigint, b string"), run=run)
+    before = spark_rows(table.read())
+    table.compact(3)
+    assert len(table.head()["segments"]) == 1
+    assert spark_rows(table.read()) == before
+    reopened = VersionedTable(spark, str(tmp_path / "t"), "a bigint, b string")
+    assert reopened.has_run(4) and spark_rows(reopened.read()) == before
+    reopened.append(spark.createDataFrame([(4, "y")], "a bigint, b string"), run=4)
+    assert spark_rows(reopened.read()) == before
