@@ -64,9 +64,10 @@ def all_country_session_view(
     zones = read_table(spark, tables, "country_zones")
     view = sess.country_view(events, zones, country=None)
     path = out or workspace(spark, "all_country_session_view")
-    # Range partitioning with the session as tie-breaker keeps each task's files
-    # within few countries while a country holding many rows spans many tasks.
-    arranged = view.repartitionByRange("region", "Country", "user_pseudo_id", "visitStartTime")
+    # Rebalancing by the partition columns groups each country's rows into few
+    # files; adaptive execution splits a country holding many rows over several
+    # tasks and merges small ones, without the sampling pass of a range exchange.
+    arranged = view.hint("rebalance", "region", "Country")
     arranged.write.mode("overwrite").partitionBy("region", "Country").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*columns_of("web_events"), "visitStartTime", "Country", "Local_Date", "UTC_Date")
