@@ -52,12 +52,14 @@ class RevenueLedger:
         """One run of the revenue check at ``now``; returns what it did."""
         staged = lg.stage_snapshot(snapshots, now, rollover).persist()
         rolled = timekeys.is_day_rollover(now, rollover)
+        closed = lg.hold_back(staged).select(*lg.LEDGER_COLUMNS)
         if rolled:
+            # Expiry and the append become one rewrite of the ledger.
             cutoff = timekeys.retention_cutoff(timekeys.as_utc_datetime(now).date(), retention_days)
-            self.ledger.replace(lg.expire(self.ledger.read(), cutoff))
+            self.ledger.replace(lg.expire(self.ledger.read(), cutoff).unionByName(closed))
             self.clean.replace(lg.expire(self.clean.read(), cutoff))
-        closed = lg.hold_back(staged).select(*lg.LEDGER_COLUMNS)
-        self.ledger.append(closed)
+        else:
+            self.ledger.append(closed)
         candidate = lg.first_seen(self.ledger.read()).persist()
         grown = candidate.count() > self.clean.read().count()
         if grown:
