@@ -66,3 +66,22 @@ def test_session_aggregate_reads_only_needed_columns(spark):
     plan = _plan(country_view.session_last_country(spark, tables_dir("sf0.001")))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "ecommerce" not in schema and "event_name" not in schema
+
+
+def test_country_view_scans_filter_region_and_shards(spark):
+    from pyspark.sql import functions as F
+
+    from hitweave.operators import sessions
+    from hitweave.sources.shards import scan_shard_range
+    from hitweave.sources.tables import read_table
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    tables = tables_dir("sf0.001")
+    events = scan_shard_range(read_table(spark, tables, "web_events"), "20230603", "2024-03-31")
+    events = events.where(F.col("region") == "LAM")
+    plan = _plan(sessions.country_view(events, read_table(spark, tables, "country_zones"), "us"))
+    scans = [part for part in plan.split("FileScan parquet")[1:] if "event_params" in part.split("\n")[0]]
+    assert scans
+    for scan in scans:
+        pushed = scan.split("PushedFilters: ")[1].split("]")[0]
+        assert "EqualTo(region,LAM)" in pushed and "GreaterThanOrEqual(shard,20230603)" in pushed
