@@ -42,6 +42,8 @@ ORDINARY = r"^[A-Za-z][A-Za-z0-9_-]{5,}$"
 # Character classes of the models: each letter and digit, and one class for the rest.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 CLASSES = len(ALPHABET) + 1
+# Weight, in pairs, of a class's overall share against its share after a given class.
+PRIOR = 50
 
 SPAN = "struct<start:int,kind:int,end:int>"
 NO_SPANS = f"cast(array() as array<{SPAN}>)"
@@ -99,13 +101,20 @@ def train_models(samples: DataFrame) -> list[float]:
         .count()
     )
     counts = {(r["is_secret"], r["pair"]): r["count"] for r in pairs.collect()}
+    classes = range(CLASSES)
+    follows = {}  # share of each class, for pairs that the samples hold rarely
+    for label in (True, False):
+        seen = [1 + sum(counts.get((label, a * CLASSES + b), 0) for a in classes) for b in classes]
+        follows[label] = [n / sum(seen) for n in seen]
     ratios = []
-    for first in range(CLASSES):
-        row = range(first * CLASSES, (first + 1) * CLASSES)
-        total = {s: sum(counts.get((s, p), 0) for p in row) for s in (True, False)}
-        for pair in row:
-            chance = {s: (counts.get((s, pair), 0) + 0.5) / (total[s] + 0.5 * CLASSES) for s in (True, False)}
-            ratios.append(math.log(chance[True] / chance[False]))
+    for a in classes:
+        row = {label: sum(counts.get((label, a * CLASSES + b), 0) for b in classes) for label in (True, False)}
+        for b in classes:
+            chance = [
+                (counts.get((label, a * CLASSES + b), 0) + PRIOR * follows[label][b]) / (row[label] + PRIOR)
+                for label in (True, False)
+            ]
+            ratios.append(math.log(chance[0] / chance[1]))
     return ratios
 
 
