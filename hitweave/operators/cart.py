@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitweave.operators.common import any_null, bounded_broadcast
+from hitweave.operators.common import any_null
 
 CART_COLUMNS = [
     "Product_Category", "Date", "Device_Category", "Product_Detail_Views", "Country",
@@ -115,13 +115,13 @@ def keep_latest_date(
     """Drop rows of listed countries older than that country's newest ``Date``.
 
     Other countries and NULL dates stay; a listed country without rows is
-    simply absent. The newest dates are one row per country, broadcast after
-    a size check. ``newest`` may give them precomputed (see ``newest_dates``)
+    simply absent. The newest dates are broadcast: they are at most one row per
+    listed country. ``newest`` may give them precomputed (see ``newest_dates``)
     so that ``df`` is not computed twice.
     """
     if newest is None:
         newest = newest_dates([df], countries)
-    joined = df.join(bounded_broadcast(newest), F.col("Country") == F.col("_country"), "left")
+    joined = df.join(F.broadcast(newest), F.col("Country") == F.col("_country"), "left")
     older = F.col("Date") < F.col("_newest")
     return joined.where(~F.coalesce(older, F.lit(False))).drop("_country", "_newest")
 

@@ -116,6 +116,19 @@ def _local(name: str, fn) -> ColumnSpec:
     )
 
 
+PAGE_PATH_LEVELS = 4
+
+
+def path_without_query(path: Column) -> Column:
+    return F.substring_index(path, "?", 1)
+
+
+def page_path_level(path: Column, level: int) -> Column:
+    """Text of the ``level``-th part of a path, its query string and leading slash removed; NULL beyond its depth."""
+    parts = F.split(F.regexp_replace(path_without_query(path), "^/", ""), "/")
+    return F.get(parts, F.lit(level - 1))
+
+
 def _standard_spec() -> dict[str, ColumnSpec]:
     specs = [
         _session("session_id"),
@@ -156,6 +169,12 @@ def _standard_spec() -> dict[str, ColumnSpec]:
         _at(EXPERIMENT, "experimentId", "experiment_id"),
         _at(EXPERIMENT, "experimentVariant", "experiment_variant"),
     ]
+    path = lambda: F.col("hit.page.pagePath")
+    url = lambda: F.concat(F.col("hit.page.hostname"), path_without_query(path()))
+    specs.append(ColumnSpec("url_no_query_string", HIT, url, hit_fields=("page",)))
+    for level in range(1, PAGE_PATH_LEVELS + 1):
+        build = lambda level=level: page_path_level(path(), level)
+        specs.append(ColumnSpec(f"page_path_level{level}", HIT, build, hit_fields=("page",)))
     for level in range(1, CATEGORY_LEVELS + 1):
         specs.append(
             ColumnSpec(

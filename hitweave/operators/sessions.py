@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitweave.functions import params, timekeys
-from hitweave.operators.common import bounded_broadcast
 
 SESSION_KEYS = ["region", "user_pseudo_id", "visitStartTime"]
 
@@ -43,12 +42,11 @@ def session_last_value(keyed: DataFrame, value: str = "_country", name: str = "C
 
 def zone_lookup(zones: DataFrame) -> DataFrame:
     """Country zones keyed for joins: (``_zone_region``, ``_zone_country``, ``time_zone``)."""
-    lookup = zones.select(
+    return zones.select(
         F.col("region").alias("_zone_region"),
         F.col("country").alias("_zone_country"),
         F.col("time_zone"),
     )
-    return bounded_broadcast(lookup)
 
 
 def attach_zone(df: DataFrame, zones: DataFrame, region: str, country: str, how: str = "left") -> DataFrame:

@@ -42,7 +42,9 @@ class CartSync:
     def stage(self, batch: DataFrame) -> int:
         """Empty the staging table, load ``batch`` and return its row count."""
         self.staging.replace(batch.select(*ct.STAGING_COLUMNS))
-        return self.staging.read().count()
+        rows = self.staging.read().count()
+        self.staging.set_props({"rows": rows})
+        return rows
 
     def sync_once(self, exports: DataFrame) -> int:
         """One sync: stage each property's newest export beyond its mark, merge, trim.
@@ -52,13 +54,13 @@ class CartSync:
         """
         marks = self.marks()
         batch, taken = ct.newest_batches(exports, marks)
-        staged = self.stage(batch)
-        if staged == 0:
+        if not taken:
             return 0
+        staged = self.stage(batch)
         rows = self.staging.read()
         merged = ct.merge_one_run(self.table.read(), rows, self.countries)
         marks.update(taken)
-        self.table.replace(merged, {"marks": marks})
+        self.table.replace(merged, {"marks": marks, "staged_rows": staged})
         return staged
 
     def catch_up(self, exports: DataFrame, until: int | None = None, run: int | None = None) -> dict[str, int]:

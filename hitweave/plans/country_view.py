@@ -138,9 +138,7 @@ def sessions_by_country_day(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def approx_distinct_visitors_by_country_day(
-    spark: SparkSession, tables: str, relative_sd: float = 0.01
-) -> DataFrame:
+def approx_distinct_visitors_by_country_day(spark: SparkSession, tables: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct visitors per country and UTC event day.
 
     The sketch holds a fixed-size register array per group, so memory does not
@@ -155,7 +153,7 @@ def approx_distinct_visitors_by_country_day(
             "user_pseudo_id",
         )
         .groupBy("country", "day")
-        .agg(F.approx_count_distinct("user_pseudo_id", relative_sd).alias("visitors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_pseudo_id", F.lit(14))).alias("visitors"))
     )
 
 
@@ -186,8 +184,8 @@ def session_engagement_by_country(spark: SparkSession, tables: str) -> DataFrame
 
     A session is engaged when its ``engagement_time_msec`` parameters add up to
     at least ten seconds, it has two or more page views, or it has a purchase.
-    Everything per session is one aggregate next to the last country, so the
-    events are read once.
+    Re-delivered events count once. Everything per session is one aggregate next
+    to the last country, so the events are read once.
     """
     configure(spark)
     keyed = sess.with_session_keys(read_table(spark, tables, "web_events")).where(
@@ -195,9 +193,12 @@ def session_engagement_by_country(spark: SparkSession, tables: str) -> DataFrame
     )
     engagement = params.event_param("event_params", "engagement_time_msec", "int_value")
     order = F.struct(F.col("event_timestamp"), F.col("_country"))
-    per_session = keyed.groupBy(*sess.SESSION_KEYS).agg(
+    once = keyed.select(
+        "event_id", *sess.SESSION_KEYS, "event_timestamp", "event_name", "_country", engagement.alias("msec")
+    ).dropDuplicates(["event_id"])
+    per_session = once.groupBy(*sess.SESSION_KEYS).agg(
         F.max_by(F.col("_country"), order).alias("Country"),
-        F.coalesce(F.sum(engagement), F.lit(0)).alias("engagement_msec"),
+        F.coalesce(F.sum("msec"), F.lit(0)).alias("engagement_msec"),
         F.count_if(F.col("event_name") == F.lit("page_view")).alias("page_views"),
         F.count_if(F.col("event_name") == F.lit("purchase")).alias("purchases"),
     )
@@ -331,7 +332,7 @@ FROM web_events GROUP BY ALL
 SESSION_ENGAGEMENT_BY_COUNTRY_SQL = f"""
 WITH ev AS (
   SELECT *, list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value AS eng
-  FROM ({_EVENT_KEYS_SQL}) WHERE s IS NOT NULL),
+  FROM (SELECT DISTINCT ON (event_id) * FROM ({_EVENT_KEYS_SQL})) WHERE s IS NOT NULL),
 last AS ({_LAST_COUNTRY_SQL}),
 per AS (
   SELECT region, user_pseudo_id, s, coalesce(sum(eng), 0) AS eng,

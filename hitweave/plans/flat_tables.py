@@ -41,9 +41,11 @@ def flat_rows(spark: SparkSession, tables: str, table: str, day: str | None = No
     return fl.flatten(visits, fl.FLAT_TABLES[table], zones)
 
 
-def write_flat_table(df: DataFrame, path: str, load_column: str | None = None, **observe) -> None:
+def write_flat_table(df: DataFrame, path: str, shard: str | None = None, **observe) -> None:
+    """Write flat rows by date; with ``shard`` they replace all that an earlier load of that shard wrote."""
+    folder = f"{path}/shard={shard}" if shard else path
     write_clustered_days(
-        df, path, "date", CLUSTER_BY, load_column=load_column, tie_breakers=TIE_BREAKERS, **observe
+        df, folder, "date", CLUSTER_BY, whole=shard is not None, tie_breakers=TIE_BREAKERS, **observe
     )
 
 
@@ -114,7 +116,7 @@ def flat_tables_daily_load(
 ) -> DataFrame:
     """Daily job: freshness check, then the three flat tables for the day two days back.
 
-    Each table is partitioned by ``date`` and then by the loaded ``shard``,
+    Each table has a folder per loaded ``shard``, partitioned by ``date``,
     so a rerun of the day replaces what the previous run of that day wrote
     (including late rows of the previous date) and nothing else. Row counts
     per region are observed while writing, without a second pass.
@@ -132,9 +134,9 @@ def flat_tables_daily_load(
         observation = Observation(f"{table}_rows")
         metrics = [F.count_if(F.col("region") == F.lit(r)).alias(r) for r in regions]
         write_flat_table(
-            rows.withColumn("shard", F.lit(day)),
+            rows,
             f"{root}/{table}",
-            load_column="shard",
+            shard=day,
             observation=observation,
             metrics=metrics,
             drop_after_observe=extra,
@@ -160,7 +162,7 @@ def partitioned_day_write(
     for day in days:
         rows = flat_rows(spark, tables, "hit", day)
         schema = rows.schema
-        write_flat_table(rows.withColumn("shard", F.lit(day)), path, load_column="shard")
+        write_flat_table(rows, path, shard=day)
     return read_flat_table(spark, path, "hit", schema)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hitweave.functions import params, timekeys
 from hitweave.operators import ledger as lg
 from hitweave.operators import reconcile as rc
-from hitweave.operators.common import bounded_broadcast, tag, union_all
+from hitweave.operators.common import tag, union_all
 from hitweave.session import configure, shared_root, workspace
 from hitweave.sources.shards import shard_counts, shard_landed
 from hitweave.sources.state import VersionedTable
@@ -49,17 +49,21 @@ class RevenueLedger:
         rollover: str = "minute",
         retention_days: int = lg.RETENTION_DAYS,
     ) -> dict:
-        """One run of the revenue check at ``now``; returns what it did."""
+        """One run of the revenue check at ``now``; returns what it did.
+
+        A retry of the same run does not append again, but rebuilds the clean copy and alerts.
+        """
+        run = timekeys.epoch_seconds(now)
         staged = lg.stage_snapshot(snapshots, now, rollover).persist()
         rolled = timekeys.is_day_rollover(now, rollover)
         closed = lg.hold_back(staged).select(*lg.LEDGER_COLUMNS)
         if rolled:
             # Expiry and the append become one rewrite of the ledger.
             cutoff = timekeys.retention_cutoff(timekeys.as_utc_datetime(now).date(), retention_days)
-            self.ledger.replace(lg.expire(self.ledger.read(), cutoff).unionByName(closed))
+            self.ledger.replace(lg.expire(self.ledger.read(), cutoff).unionByName(closed), run=run)
             self.clean.replace(lg.expire(self.clean.read(), cutoff))
         else:
-            self.ledger.append(closed)
+            self.ledger.append(closed, run=run)
         candidate = lg.first_seen(self.ledger.read()).persist()
         grown = candidate.count() > self.clean.read().count()
         if grown:
@@ -71,11 +75,12 @@ class RevenueLedger:
 
     def audited_refresh(self, snapshots: DataFrame, now: dt.datetime | str) -> None:
         """Trial variant: rollover is all of hour 0, the delay is the clock minute modulo 30,
-        every staged row is copied to the audit table, and nothing expires or is deduplicated."""
+        every staged row is copied to the audit table, and nothing expires or is deduplicated. A retry appends nothing."""
+        run = timekeys.epoch_seconds(now)
         staged = lg.stage_snapshot(snapshots, now, rollover="hour").persist()
         delay = timekeys.as_utc_datetime(now).minute % 30
-        self.ledger.append(lg.hold_back(staged, delay).select(*lg.LEDGER_COLUMNS))
-        self.audit.append(staged.select("days_back", *lg.LEDGER_COLUMNS))
+        self.ledger.append(lg.hold_back(staged, delay).select(*lg.LEDGER_COLUMNS), run=run)
+        self.audit.append(staged.select("days_back", *lg.LEDGER_COLUMNS), run=run)
         staged.unpersist()
 
     def tagged(self) -> DataFrame:
@@ -180,7 +185,7 @@ def backfill_ledger(
       evaluated, per entry.
     """
     spark = snapshots.sparkSession
-    schedule = bounded_broadcast(replay_schedule(snapshots, rollover, retention_days))
+    schedule = replay_schedule(snapshots, rollover, retention_days)
     held = lg.hold_back(snapshots)
     # Three results read the appended rows; write them once to the shared
     # checkpoint folder rather than recompute the staging for each.
@@ -192,8 +197,9 @@ def backfill_ledger(
 
 
 def _replayed_alerts(appended: DataFrame) -> DataFrame:
+    # An entry's rows share one amount, so only negative rows can raise alerts.
     entry = [*lg.ENTRY_KEYS, "_amount"]
-    versions = appended.select(
+    versions = lg.negative(appended).select(
         *lg.ENTRY_KEYS,
         lg.revenue_or_zero().alias("_amount"),
         "export_id", "revenue", "run", "expires_at",
@@ -407,7 +413,8 @@ def missing_transactions_check(spark: SparkSession, tables: str, out: str | None
     found = missing_transactions(spark, tables)
     if found is None:
         return spark.createDataFrame([], FINDINGS_SCHEMA)
-    found = found.persist()
+    shared_root(spark)
+    found = found.checkpoint()
     columns = list(rc.MINUTE_KEYS) + ["revenue"]
     reported = VersionedTable(spark, out or workspace(spark, "missing_transactions"), FINDINGS_SCHEMA)
     reported.append(lg.new_rows_only(found, reported.read(), columns))

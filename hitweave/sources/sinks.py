@@ -7,7 +7,7 @@ that changes a table writes the next version to a new folder; see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,27 +20,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the table at ``path`` (created on first use)."""
-    df.write.mode("append").parquet(path)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` if it does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # Spark raises an AnalysisException for a missing path
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def write_clustered_days(
     df: DataFrame,
     path: str,
     date_column: str = "date",
     cluster_by: list[str] | None = None,
-    load_column: str | None = None,
+    whole: bool = False,
     tie_breakers: list[str] | None = None,
     observation=None,
     metrics: list | None = None,
@@ -54,10 +39,9 @@ def write_clustered_days(
     clustering value is still spread over several tasks.
 
     Dynamic partition overwrite replaces only the partitions present in
-    ``df``. When ``load_column`` is given it becomes a second partition level,
-    so a rerun of one load (say one daily shard that also holds late rows of
-    the previous day) replaces exactly what that load wrote earlier and
-    leaves other loads of the same date alone.
+    ``df``. With ``whole``, everything at ``path`` is replaced, dates that
+    ``df`` no longer has included: use it with one folder per load (say
+    ``shard=<day>``), so that a rerun of a load replaces exactly that load.
 
     ``observation`` with ``metrics`` collects aggregates of the written rows
     in the same pass. It is attached after the range exchange, whose
@@ -66,7 +50,6 @@ def write_clustered_days(
     """
     cluster_by = list(cluster_by or [])
     keys = [date_column, *cluster_by, *(tie_breakers or [])]
-    parts = [date_column] + ([load_column] if load_column else [])
     arranged = df.repartitionByRange(*[F.col(k) for k in keys])
     if observation is not None:
         arranged = arranged.observe(observation, *metrics)
@@ -75,7 +58,7 @@ def write_clustered_days(
     arranged = arranged.sortWithinPartitions(*[date_column, *cluster_by])
     (
         arranged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
+        .partitionBy(date_column)
         .parquet(path)
     )

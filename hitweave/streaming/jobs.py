@@ -194,46 +194,79 @@ def revenue_by_minute_stream(
 # --- the country view kept current as daily shards arrive -------------------
 
 
+class DayTable:
+    """Event rows in one folder per session start day.
+
+    A null row stands in every folder, so that a day whose rows are all gone
+    is still replaced.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        try:
+            rows = self.spark.read.schema(f"{self.schema}, session_day bigint").parquet(self.path)
+        except Exception as err:  # a missing folder means that no day is written yet
+            if "PATH_NOT_FOUND" in str(err):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+        return rows.where(F.col("event_id").isNotNull()).drop("session_day")
+
+    def replace_days(self, rows: DataFrame, days: list[int]) -> None:
+        """Make ``rows`` (with ``session_day``) all there is of ``days``; other days keep their files."""
+        marks = self.spark.createDataFrame([(day,) for day in days], "session_day bigint")
+        written = rows.unionByName(marks, allowMissingColumns=True)
+        writer = written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("session_day").parquet(self.path)
+
+
 class IncrementalCountryView:
     """The country view of one region and country, updated batch by batch.
 
-    Raw events are appended to a history table. Only sessions that receive
-    rows in a batch can change country, so those sessions are recomputed
-    from the history and swapped into the view; every other row of the view
-    is kept as it was.
+    Events and view are laid out by the day on which their session started. All
+    events of a session are in one day, so a batch reads the history of
+    the days it has events for and replaces these days of the view. Each
+    batch writes its own history folder; a replayed batch writes the same again.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, zones: DataFrame, region: str, country: str, start: str
     ):
+        self.spark = spark
+        self.history = f"{root}/history"
         schema = SCHEMAS["web_events"]
-        self.history = VersionedTable(spark, f"{root}/history", schema)
-        view_schema = f"{schema}, visitStartTime bigint, Country string, Local_Date date, UTC_Date date"
-        self.view = VersionedTable(spark, f"{root}/view", view_schema)
+        self.view = DayTable(
+            spark, f"{root}/view", f"{schema}, visitStartTime bigint, Country string, Local_Date date, UTC_Date date"
+        )
         self.zones = zones.where(F.col("region") == F.lit(region))
         self.region = region
         self.country = country
         self.start = start
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        wanted = (F.col("region") == F.lit(self.region)) & (F.col("shard") >= F.lit(self.start))
-        rows = batch.where(wanted).persist()
-        self.history.append(rows, run=batch_id)
-        self.history.compact(MAX_SEGMENTS)
-        if self.view.has_run(batch_id):
-            rows.unpersist()
-            return
-        keyed = sess.with_session_keys(rows).where(
-            F.col("user_pseudo_id").isNotNull() & F.col("visitStartTime").isNotNull()
+        started = params.session_id("event_params")
+        wanted = (
+            (F.col("region") == F.lit(self.region)) & (F.col("shard") >= F.lit(self.start))
+            & F.col("user_pseudo_id").isNotNull() & started.isNotNull()
         )
-        touched = keyed.select(*sess.SESSION_KEYS).distinct()
-        history = sess.with_session_keys(self.history.read()).drop("_country")
-        affected = history.join(touched, sess.SESSION_KEYS, "left_semi").drop("visitStartTime")
+        day = F.floor(started / SECONDS_PER_DAY)
+        rows = batch.where(wanted).withColumn("session_day", day)
+        folder = f"{self.history}/batch={batch_id}"
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("session_day").parquet(folder)
+        schema = f"{SCHEMAS['web_events']}, session_day bigint, batch bigint"
+        history = self.spark.read.schema(schema).parquet(self.history)
+        new = history.where(F.col("batch") == F.lit(batch_id)).select("session_day").distinct()
+        days = [r["session_day"] for r in new.collect()]  # a batch touches a few days
+        if not days:
+            return
+        affected = history.where(F.col("session_day").isin(days)).drop("session_day", "batch")
         rebuilt = sess.country_view(affected, self.zones, country=self.country)
-        current = self.view.read()
-        kept = current.join(touched, sess.SESSION_KEYS, "left_anti")
-        self.view.replace(kept.unionByName(rebuilt), run=batch_id)
-        rows.unpersist()
+        self.view.replace_days(
+            rebuilt.withColumn("session_day", F.floor(F.col("visitStartTime") / SECONDS_PER_DAY)), days
+        )
 
 
 def country_view_stream(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from conftest import _norm, assert_same_rows, duck, spark_rows, tables_dir
+from table_checks import _norm, assert_same_rows, duck, spark_rows, tables_dir
 
 from hitweave.operators import cart as ct
 from hitweave.plans import cart_sync as cs

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows, tables_dir
 
 from hitweave.plans import country_view as cv
 
@@ -29,7 +29,7 @@ def test_matches_reference_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, tables), duck(tables), sql)
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", [*SCALES, "sf0.1"])
 def test_approx_distinct_visitors_within_five_percent(spark, scale):
     tables = tables_dir(scale)
     got = {

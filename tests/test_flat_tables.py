@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, tables_dir
+from table_checks import assert_same_rows, duck, tables_dir
 
 from hitweave.operators import flatten as fl
 from hitweave.plans import flat_tables as ft

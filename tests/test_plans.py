@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import spark_rows, tables_dir
+from table_checks import spark_rows, tables_dir
 
 from hitweave.plans import cart_sync, country_view, flat_tables, revenue
 

@@ -6,7 +6,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-from conftest import spark_rows
+from table_checks import spark_rows
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -7,7 +7,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from conftest import _norm, assert_same_rows, duck, spark_rows, tables_dir
+from table_checks import _norm, assert_same_rows, duck, spark_rows, tables_dir
 
 from hitweave.operators import ledger as lg
 from hitweave.plans import revenue as rv

@@ -7,7 +7,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, duck, spark_rows, tables_dir
+from table_checks import assert_same_rows, duck, spark_rows, tables_dir
 
 from hitweave.operators import cart as ct
 from hitweave.operators import ledger as lg
