@@ -32,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitweave.llm.components import connected_components
@@ -181,18 +181,33 @@ def group_matrix(members: DataFrame) -> DataFrame:
     )
 
 
+def class_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """cls and shingles (64-bit hashes) of the documents that stand for ``classes`` (cls)."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in _sets(batches):
+            yield pa.RecordBatch.from_pydict({
+                "cls": pa.array(ids, pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
+            })
+
+    classes = staged(classes.distinct(), "compared_classes")
+    wanted = texts.join(classes, texts["doc_id"] == classes["cls"], "left_semi")
+    return staged(wanted.mapInArrow(hashed, "cls long, shingles binary"), "ngram_sets")
+
+
 def open_groups(asked: DataFrame, sets: DataFrame, matrix: DataFrame) -> DataFrame:
     """Links (a, b) between each asked class and a member of each group part asked for: (cls, part).
 
     A group part is opened only if its union holds enough of the class's
     shingles. One link is enough, since a group's members are connected.
+    The union of a single member (NULL) is its own set.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             links = []
             for cls, own, ids, sizes, flat, union in zip(*(rows[c] for c in rows.columns), strict=True):
-                own, union = np.frombuffer(own, "uint64"), np.frombuffer(union, "uint64")
+                own, union = np.frombuffer(own, "uint64"), np.frombuffer(union or flat, "uint64")
                 held = union[np.minimum(np.searchsorted(union, own), len(union) - 1)] == own
                 if WHOLE * held.sum() < PART * len(own):
                     continue
@@ -214,6 +229,11 @@ def open_groups(asked: DataFrame, sets: DataFrame, matrix: DataFrame) -> DataFra
     return staged(joined.select(*columns).mapInPandas(compare, "a long, b long"), "ngram_links")
 
 
+def _near(n: Column, least: Column, most: Column) -> Column:
+    """Whether a set of ``n`` can link with one of between ``least`` and ``most`` shingles, by size alone."""
+    return (WHOLE * n >= PART * least) & (WHOLE * most >= PART * n)
+
+
 def _contested(leads: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Leads (shingle, cls, n, indexed) with their group, where a shingle has more than one group."""
     if groups is not None:
@@ -223,9 +243,11 @@ def _contested(leads: DataFrame, groups: DataFrame | None) -> DataFrame:
     else:
         leads = leads.withColumn("grp", F.col("cls"))
     # The class that leads a shingle: the one with the smallest hash, so that leaders vary between shingles.
-    order = F.struct(F.xxhash64("grp", "cls"), F.col("cls").alias("leader"), F.col("grp").alias("of"))
+    order = F.struct(
+        F.xxhash64("grp", "cls"), F.col("cls").alias("leader"), F.col("grp").alias("of"), F.col("n").alias("leader_n")
+    )
     shared = leads.groupBy("shingle").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi"), F.min(order).alias("first"))
-    shared = staged(shared.where("lo < hi").select("shingle", "first.leader", "first.of"), "shared_shingles")
+    shared = staged(shared.where("lo < hi").select("shingle", "first.leader", "first.of", "first.leader_n"), "shared_shingles")
     return staged(leads.join(shared, "shingle"), "contested_leads")
 
 
@@ -250,45 +272,39 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     leads = leads.join(shared, "shingle").distinct().join(classes.drop("copies"), ["print", "n"])
     leads = staged(leads.select("shingle", "cls", "n", "indexed"), "class_leads")
 
-    wanted = staged(leads.select("cls").distinct(), "compared_classes")
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _sets(batches):
-            yield pa.RecordBatch.from_pydict({
-                "cls": pa.array(ids, pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
-            })
-
-    compared = texts.join(wanted, texts["doc_id"] == wanted["cls"], "left_semi").dropDuplicates(["doc_id"])
-    sets = staged(compared.mapInArrow(hashed, "cls long, shingles binary"), "ngram_sets")
-    alone = sets.select(F.col("cls").cast("string").alias("part"), "cls", "shingles")
-    single = alone.select(
-        "part", F.array("cls").alias("ids"), F.array((F.length("shingles") / 8).cast("long")).alias("sizes"),
-        F.col("shingles").alias("sets"), F.col("shingles").alias("token_union"),
-    )
-
     links, groups = None, None
     for _ in range(2):
         rows = _contested(leads, groups)
-        rows = rows.where("grp <> of").groupBy("cls", "leader").count()
+        near = _near(F.col("n"), F.col("leader_n"), F.col("leader_n"))
+        rows = rows.where((F.col("grp") != F.col("of")) & near).groupBy("cls", "leader").count()
         nearest = rows.groupBy("cls").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-        asked = nearest.select("cls", F.col("leader").cast("string").alias("part"))
-        found = open_groups(asked, sets, single)
+        nearest = staged(nearest, "nearest_leaders")
+        sets = class_sets(texts, nearest.select("cls").union(nearest.select("leader")))
+        single = sets.join(nearest.select(F.col("leader").alias("cls")).distinct(), "cls", "left_semi").select(
+            F.col("cls").cast("string").alias("part"), F.array("cls").alias("ids"),
+            F.array((F.length("shingles") / 8).cast("long")).alias("sizes"),
+            F.col("shingles").alias("sets"), F.lit(None).cast("binary").alias("token_union"),
+        )
+        found = open_groups(nearest.select("cls", F.col("leader").cast("string").alias("part")), sets, single)
         links = found if links is None else links.union(found)
         groups = staged(connected_components(links), "ngram_groups")
 
-    rows = _contested(leads, groups).drop("leader", "of")
+    rows = _contested(leads, groups).drop("leader", "of", "leader_n")
     members = rows.select("cls", "grp").distinct()
     counts = staged(members.groupBy("grp").agg(F.count("*").alias("members")), "group_sizes")
     part = F.concat_ws("/", "grp", F.pmod(F.xxhash64("cls"), F.ceil(F.col("members") / GROUP_PART)))
     parts = staged(members.join(counts, "grp").select("cls", "grp", part.alias("part")), "group_parts")
-    matrix = staged(group_matrix(parts.select("part", "cls").join(sets, "cls")), "token_group_matrix")
 
     index = rows.where("indexed").join(parts.select("cls", "part"), "cls")
     index = index.groupBy("shingle", "part", F.col("grp").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
     probe = rows.select("shingle", "cls", "grp", "n")
-    near = (WHOLE * F.col("n") >= PART * F.col("least")) & (WHOLE * F.col("most") >= PART * F.col("n"))
+    near = _near(F.col("n"), F.col("least"), F.col("most"))
     asked = staged(index, "shingle_groups").join(probe, "shingle").where((F.col("grp") != F.col("other")) & near)
-    links = links.union(open_groups(asked.select("cls", "part").distinct(), sets, matrix))
+    asked = staged(asked.select("cls", "part").distinct(), "asked_groups")
+    opened = parts.join(asked.select("part").distinct(), "part", "left_semi").select("part", "cls")
+    sets = class_sets(texts, asked.select("cls").union(opened.select("cls")))
+    matrix = staged(group_matrix(opened.join(sets, "cls")), "token_group_matrix")
+    links = links.union(open_groups(asked, sets, matrix))
 
     linked = connected_components(links)
     linked = classes.join(linked, classes["cls"] == linked["node"], "left")
