@@ -133,7 +133,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """The shingles of each set that a linked set must share one of: shingle, n, print, indexed.
+    """The shingles of each set that a linked set must share one of: shingle, print, indexed.
 
     ``common`` holds the most common shingles, sorted by hash, with their
     counts. ``indexed`` marks the shorter lead that suffices for the smaller set of a pair.
@@ -159,11 +159,11 @@ def leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
             place = np.arange(leads.sum()) - np.repeat(np.cumsum(leads) - leads, leads)
             prints = np.array([_print(s) for s in sets])
             yield pa.RecordBatch.from_pydict({
-                "shingle": np.concatenate(chosen).view("int64"), "n": np.repeat(sizes, leads),
+                "shingle": np.concatenate(chosen).view("int64"),
                 "print": np.repeat(prints, leads), "indexed": place < np.repeat(shorter, leads),
             })
 
-    return docs.mapInArrow(lead, "shingle long, n long, print long, indexed boolean")
+    return docs.mapInArrow(lead, "shingle long, print long, indexed boolean")
 
 
 def group_matrix(members: DataFrame) -> DataFrame:
@@ -173,7 +173,8 @@ def group_matrix(members: DataFrame) -> DataFrame:
         sets = [np.frombuffer(s, "uint64") for s in rows["shingles"]]
         return pd.DataFrame({
             "part": [key[0]], "ids": [rows["cls"].tolist()], "sizes": [[len(s) for s in sets]],
-            "sets": [b"".join(rows["shingles"])], "token_union": [np.unique(np.concatenate(sets)).tobytes()],
+            "sets": [b"".join(rows["shingles"])],
+            "token_union": [np.unique(np.concatenate(sets)).tobytes() if len(sets) > 1 else None],
         })
 
     return members.groupBy("part").applyInPandas(
@@ -269,7 +270,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     leads = staged(leading_shingles(texts, (hashes[order], counts[order])), "leading_shingles")
     shared = leads.groupBy("shingle").agg(F.min("print").alias("lo"), F.max("print").alias("hi")).where("lo < hi")
     shared = staged(shared.select("shingle"), "shared_shingles")
-    leads = leads.join(shared, "shingle").distinct().join(classes.drop("copies"), ["print", "n"])
+    leads = leads.join(shared, "shingle").distinct().join(classes.drop("copies"), "print")
     leads = staged(leads.select("shingle", "cls", "n", "indexed"), "class_leads")
 
     links, groups = None, None
