@@ -11,9 +11,10 @@ texts is either found or already connected through others.
    shingle. Linked classes form groups. This connects large groups of near
    copies without comparing all their pairs.
 4. The token-group matrix holds a row for each part of a group: the union of
-   its members' shingles. A class that shares a leading shingle with another
-   group is held against that union, which bounds its overlap with every
-   member; only groups that can reach the threshold are opened.
+   its members' shingles, as bits. A class that shares a leading shingle with
+   another group is held against that union, which bounds its overlap with
+   every member. Only groups that can reach the threshold are opened: their
+   members' sets are read and compared.
 
 Words are runs of characters other than ASCII white space, A-Z in lower case.
 Defined cases: a text with fewer than five words is one shingle; one without
@@ -25,7 +26,7 @@ class. Rows without an id are left out of the join and kept by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -45,8 +46,9 @@ BATCH_BYTES = 4_000_000
 # A shingle counts as common from this many documents of one batch; the most common ones go last.
 COMMON = 4
 MOST_COMMON = 200_000
-# Members of one row of the token-group matrix.
-GROUP_PART = 64
+# Most members, on average, and shingles of one row of the token-group matrix.
+GROUP_PART = 32
+PART_SHINGLES = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -166,68 +168,97 @@ def leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.mapInArrow(lead, "shingle long, print long, indexed boolean")
 
 
-def group_matrix(members: DataFrame) -> DataFrame:
-    """Rows of the token-group matrix from (part, cls, shingles): part, ids, sizes, sets, token_union."""
+def token_bits(shingles: np.ndarray) -> np.ndarray:
+    """A set as a bit map of at least four bits a shingle, its length a power of two."""
+    bits = np.zeros(1 << max(int(4 * len(shingles) - 1).bit_length(), 6), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype("int64")] = True
+    return np.packbits(bits, bitorder="little")
 
-    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(s, "uint64") for s in rows["shingles"]]
-        return pd.DataFrame({
-            "part": [key[0]], "ids": [rows["cls"].tolist()], "sizes": [[len(s) for s in sets]],
-            "sets": [b"".join(rows["shingles"])],
-            "token_union": [np.unique(np.concatenate(sets)).tobytes() if len(sets) > 1 else None],
-        })
 
-    return members.groupBy("part").applyInPandas(
-        merge, "part string, ids array<long>, sizes array<long>, sets binary, token_union binary"
-    )
+def _resized(union: np.ndarray, size: int) -> np.ndarray:
+    """A bit map brought to ``size`` bytes so that it still has a bit for every shingle it had one for."""
+    if len(union) > size:
+        return np.bitwise_or.reduce(union.reshape(-1, size), axis=0)
+    return np.tile(union, size // len(union))
+
+
+def most_shared(n: int, own: np.ndarray, union: np.ndarray) -> int:
+    """Upper bound on how many of a set's ``n`` shingles, with bits ``own``, are in a union of sets."""
+    return n - int(np.bitwise_count(own & ~_resized(union, len(own))).sum())
 
 
-def class_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """cls and shingles (64-bit hashes) of the documents that stand for ``classes`` (cls)."""
+def class_sets(texts: DataFrame, classes: DataFrame, form: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+    """cls, n and shingles, written by ``form``, of the documents that stand for ``classes`` (cls)."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches):
             yield pa.RecordBatch.from_pydict({
-                "cls": pa.array(ids, pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
+                "cls": pa.array(ids, pa.int64()), "n": pa.array(map(len, sets), pa.int64()),
+                "shingles": pa.array([form(s).tobytes() for s in sets], pa.binary()),
             })
 
     classes = staged(classes.distinct(), "compared_classes")
     wanted = texts.join(classes, texts["doc_id"] == classes["cls"], "left_semi")
-    return staged(wanted.mapInArrow(hashed, "cls long, shingles binary"), "ngram_sets")
+    # A repeated id may also have a row without words.
+    return staged(wanted.mapInArrow(hashed, "cls long, n long, shingles binary").where("n > 0"), name)
+
+
+def group_matrix(parts: DataFrame, bits: DataFrame) -> DataFrame:
+    """The token-group matrix: part and token_union (bits) of the members (part, cls)."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            unions = []
+            for members in rows["members"]:
+                maps = [np.frombuffer(m, "uint8") for m in members]
+                size = max(map(len, maps))
+                unions.append(np.bitwise_or.reduce([_resized(m, size) for m in maps]).tobytes())
+            yield pd.DataFrame({"part": rows["part"], "token_union": unions})
+
+    # A part has few members, so its list is short.
+    members = parts.join(bits, "cls").groupBy("part").agg(F.collect_list("shingles").alias("members"))
+    return members.mapInPandas(merge, "part string, token_union binary")
 
 
-def open_groups(asked: DataFrame, sets: DataFrame, matrix: DataFrame) -> DataFrame:
+def open_groups(asked: DataFrame, parts: DataFrame, bits: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) between each asked class and a member of each group part asked for: (cls, part).
 
-    A group part is opened only if its union holds enough of the class's
-    shingles. One link is enough, since a group's members are connected.
-    The union of a single member (NULL) is its own set.
+    ``parts`` has the members (part, cls). A part is opened only if its token
+    union may hold enough of the class's shingles. One link is enough, since a
+    group's members are connected.
     """
 
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            able = [
+                WHOLE * most_shared(n, np.frombuffer(own, "uint8"), np.frombuffer(union, "uint8")) >= PART * n
+                for n, own, union in zip(rows["n"], rows["shingles"], rows["token_union"], strict=True)
+            ]
+            yield rows.loc[able, ["cls", "part"]]
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             links = []
-            for cls, own, ids, sizes, flat, union in zip(*(rows[c] for c in rows.columns), strict=True):
-                own, union = np.frombuffer(own, "uint64"), np.frombuffer(union or flat, "uint64")
-                held = union[np.minimum(np.searchsorted(union, own), len(union) - 1)] == own
-                if WHOLE * held.sum() < PART * len(own):
-                    continue
-                held, ends = own[held], np.cumsum(sizes)
-                flat = np.frombuffer(flat, "uint64")
-                for other, n, end in zip(ids, sizes, ends, strict=True):
-                    if WHOLE * min(n, len(own)) < PART * max(n, len(own)):
+            for cls, own, members in zip(rows["cls"], rows["shingles"], rows["members"], strict=True):
+                own = np.frombuffer(own, "uint64")
+                for member in members:
+                    theirs = np.frombuffer(member["shingles"], "uint64")
+                    if WHOLE * min(len(theirs), len(own)) < PART * max(len(theirs), len(own)):
                         continue
-                    theirs = flat[end - n : end]
-                    both = int((theirs[np.minimum(np.searchsorted(theirs, held), n - 1)] == held).sum())
-                    if WHOLE * both >= PART * (n + len(own) - both):
-                        links.append((cls, other))
+                    both = int((theirs[np.minimum(np.searchsorted(theirs, own), len(theirs) - 1)] == own).sum())
+                    if WHOLE * both >= PART * (len(theirs) + len(own) - both):
+                        links.append((cls, member["cls"]))
                         break
             yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
-    joined = asked.join(sets, "cls").select("cls", "shingles", "part").join(matrix, "part")
-    columns = ["cls", "shingles", "ids", "sizes", "sets", "token_union"]
-    # Rows hold whole sets: small batches keep a task's memory small.
-    return staged(joined.select(*columns).mapInPandas(compare, "a long, b long"), "ngram_links")
+    matrix = group_matrix(parts.join(asked.select("part").distinct(), "part", "left_semi"), bits)
+    held = asked.join(bits, "cls").join(matrix, "part").select("cls", "part", "n", "shingles", "token_union")
+    able = staged(held.mapInPandas(bound, "cls long, part string"), "able_groups")
+    opened = staged(parts.join(able.select("part").distinct(), "part", "left_semi").select("part", "cls"), "opened_groups")
+    sets = class_sets(texts, able.select("cls").union(opened.select("cls")), np.asarray, "ngram_sets").drop("n")
+    members = opened.join(sets, "cls").groupBy("part").agg(F.collect_list(F.struct("cls", "shingles")).alias("members"))
+    joined = able.join(sets, "cls").join(members, "part").select("cls", "shingles", "members")
+    return staged(joined.mapInPandas(compare, "a long, b long"), "ngram_links")
 
 
 def _near(n: Column, least: Column, most: Column) -> Column:
@@ -273,6 +304,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     leads = leads.join(shared, "shingle").distinct().join(classes.drop("copies"), "print")
     leads = staged(leads.select("shingle", "cls", "n", "indexed"), "class_leads")
 
+    bits = class_sets(texts, leads.select("cls"), token_bits, "ngram_bits")
     links, groups = None, None
     for _ in range(2):
         rows = _contested(leads, groups)
@@ -280,20 +312,16 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         rows = rows.where((F.col("grp") != F.col("of")) & near).groupBy("cls", "leader").count()
         nearest = rows.groupBy("cls").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
         nearest = staged(nearest, "nearest_leaders")
-        sets = class_sets(texts, nearest.select("cls").union(nearest.select("leader")))
-        single = sets.join(nearest.select(F.col("leader").alias("cls")).distinct(), "cls", "left_semi").select(
-            F.col("cls").cast("string").alias("part"), F.array("cls").alias("ids"),
-            F.array((F.length("shingles") / 8).cast("long")).alias("sizes"),
-            F.col("shingles").alias("sets"), F.lit(None).cast("binary").alias("token_union"),
-        )
-        found = open_groups(nearest.select("cls", F.col("leader").cast("string").alias("part")), sets, single)
+        leaders = nearest.select(F.col("leader").cast("string").alias("part"), F.col("leader").alias("cls")).distinct()
+        found = open_groups(nearest.select("cls", F.col("leader").cast("string").alias("part")), leaders, bits, texts)
         links = found if links is None else links.union(found)
         groups = staged(connected_components(links), "ngram_groups")
 
     rows = _contested(leads, groups).drop("leader", "of", "leader_n")
-    members = rows.select("cls", "grp").distinct()
-    counts = staged(members.groupBy("grp").agg(F.count("*").alias("members")), "group_sizes")
-    part = F.concat_ws("/", "grp", F.pmod(F.xxhash64("cls"), F.ceil(F.col("members") / GROUP_PART)))
+    members = rows.select("cls", "grp", "n").distinct()
+    count = F.ceil(F.greatest(F.count("*") / GROUP_PART, F.sum("n") / PART_SHINGLES))
+    counts = staged(members.groupBy("grp").agg(count.alias("parts")), "group_sizes")
+    part = F.concat_ws("/", "grp", F.pmod(F.xxhash64("cls"), "parts"))
     parts = staged(members.join(counts, "grp").select("cls", "grp", part.alias("part")), "group_parts")
 
     index = rows.where("indexed").join(parts.select("cls", "part"), "cls")
@@ -302,10 +330,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     near = _near(F.col("n"), F.col("least"), F.col("most"))
     asked = staged(index, "shingle_groups").join(probe, "shingle").where((F.col("grp") != F.col("other")) & near)
     asked = staged(asked.select("cls", "part").distinct(), "asked_groups")
-    opened = parts.join(asked.select("part").distinct(), "part", "left_semi").select("part", "cls")
-    sets = class_sets(texts, asked.select("cls").union(opened.select("cls")))
-    matrix = staged(group_matrix(opened.join(sets, "cls")), "token_group_matrix")
-    links = links.union(open_groups(asked, sets, matrix))
+    links = links.union(open_groups(asked, parts, bits, texts))
 
     linked = connected_components(links)
     linked = classes.join(linked, classes["cls"] == linked["node"], "left")
