@@ -23,24 +23,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitweave.llm.text import staged
-from hitweave.llm.tokens import encoded, in_id_order, tokenizer_file, write_binary
+from hitweave.llm.tokens import encoded, tokenizer_file, write_binary
 from hitweave.session import workspace
 
+KINDS = {2: "<u2", 4: "<u4"}  # by bytes of an id
+
 
 def write_flat_tokens(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, width: int = 4, id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> None:
-    """Write ``docs`` as flat files of little-endian 32-bit ids, in ascending id order."""
+    """Write ``docs`` as flat files of little-endian ids of ``width`` bytes, one file per partition.
+
+    Documents stand in the order of the rows, so sort ``docs`` where another
+    order is wanted. Ids that ``width`` cannot hold are an error.
+    """
+    kind = KINDS[width]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, ids, lengths in encoded(batches, tokenizer, end_id):
-            ends, raw = np.cumsum(lengths).tolist(), ids.tobytes()
-            rows = [raw[4 * a : 4 * (b - 1)] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+            if ids.max() > np.iinfo(kind).max:
+                raise ValueError(f"token id {ids.max()} does not fit in {width} bytes")
+            ends, raw = np.cumsum(lengths).tolist(), ids.astype(kind).tobytes()
+            rows = [raw[width * a : width * (b - 1)] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["ids"])
 
     # Each row is a document's own ids; the writer puts the end id after it.
-    write_binary(in_id_order(docs, id_column, text_column).mapInArrow(encode, "ids binary"), path,
-                 np.array([end_id], "<u4").tobytes())
+    rows = docs.select(id_column, text_column).mapInArrow(encode, "ids binary")
+    write_binary(rows, path, np.array([end_id], kind).tobytes())
 
 
 def count_tokens(spark: SparkSession, path: str, end_id: int, width: int = 4, block: int = 1 << 20) -> DataFrame:
@@ -50,7 +60,7 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, width: int = 4, bl
     a time. Positions count ids from the start of the file. Executors read
     byte ranges through pyarrow, which opens local, HDFS, S3 and GCS paths.
     """
-    kind = {2: "<u2", 4: "<u4"}[width]
+    kind = KINDS[width]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,8 +110,8 @@ def flat_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as flat token files and count each document's tokens from the files alone."""
     path = workspace(spark, "flat_tokens")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    end_id = 50256
-    write_flat_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id)
-    counts = count_tokens(spark, path, end_id)
+    end_id, width = 50256, 2  # the vocabulary has fewer than 65,536 ids
+    write_flat_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id, width)
+    counts = count_tokens(spark, path, end_id, width)
     number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
     return counts.select(number.alias("file"), "document", "start", "n_tokens", "closed")
