@@ -305,7 +305,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     leads = staged(leads.select("shingle", "cls", "n", "indexed"), "class_leads")
 
     bits = class_sets(texts, leads.select("cls"), token_bits, "ngram_bits")
-    links, groups = None, None
+    groups = None
     for _ in range(2):
         rows = _contested(leads, groups)
         near = _near(F.col("n"), F.col("leader_n"), F.col("leader_n"))
@@ -314,8 +314,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         nearest = staged(nearest, "nearest_leaders")
         leaders = nearest.select(F.col("leader").cast("string").alias("part"), F.col("leader").alias("cls")).distinct()
         found = open_groups(nearest.select("cls", F.col("leader").cast("string").alias("part")), leaders, bits, texts)
-        links = found if links is None else links.union(found)
-        groups = staged(connected_components(links), "ngram_groups")
+        groups = connected_components(found if groups is None else found.union(groups))
 
     rows = _contested(leads, groups).drop("leader", "of", "leader_n")
     members = rows.select("cls", "grp", "n").distinct()
@@ -330,9 +329,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     near = _near(F.col("n"), F.col("least"), F.col("most"))
     asked = staged(index, "shingle_groups").join(probe, "shingle").where((F.col("grp") != F.col("other")) & near)
     asked = staged(asked.select("cls", "part").distinct(), "asked_groups")
-    links = links.union(open_groups(asked, parts, bits, texts))
-
-    linked = connected_components(links)
+    linked = connected_components(open_groups(asked, parts, bits, texts).union(groups))
     linked = classes.join(linked, classes["cls"] == linked["node"], "left")
     named = linked.select("print", "n", F.coalesce("component", "cls").alias("component"), "copies", "node")
     named = staged(named.where("copies > 1 or node is not null").drop("copies", "node"), "ngram_components")
