@@ -41,8 +41,8 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 1024 tokens."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Token pieces, with their ids, and their places in sequences of 1024 tokens."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
