@@ -34,13 +34,21 @@ TITLES = {
     "Monsieur": "m", "Madame": "f", "Mme": "f", "Señor": "m", "Señora": "f", "Sr": "m", "Sra": "f",
     "Господин": "m", "Госпожа": "f", "Κύριος": "m", "Κυρία": "f",
 }
+# Phone numbers have 8 to 15 digits, in groups of at least two: after a +, or after an area code that stands apart.
+# Only the country code may have one digit after it, and only area codes have brackets.
+AFTER_COUNTRY = "|".join(rf"(?<=\+\d{{{n}}})" for n in (1, 2, 3))
+AFTER_AREA = "|".join(rf"(?<=\(\d{{{n}}})" for n in range(1, 6))
+BRACKET = rf"(?:{AFTER_AREA})\)[ .-]?"
+ABROAD = rf"\+\d(?:(?:(?:{AFTER_COUNTRY})[ .-]?\(?|{BRACKET}|[ .-](?=\d\d))?\d){{7,14}}"
+# A long group after a point is a decimal fraction.
+AT_HOME = rf"(?=\(\d{{1,5}}\)|\d{{2,5}}[ .-])\(?\d(?:(?:{BRACKET}|[ -](?=\d\d)|\.(?=\d{{2,5}}(?!\d)))?\d){{7,14}}"
 NAME = r"[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^\W\d_]+"
 PERSONAL = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
-    r"|(?P<card>(?<![\w+.,-])\d(?:[ -]?\d){12,18}(?![\w]))"
+    r"|(?P<card>(?<![\w+.,-])\d(?:[ -]?\d){12,18}(?!\w|\.\d))"
     r"|(?P<account>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
-    r"|(?P<phone>(?<![\w.,])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)|\d{2,5})(?:[ .-]\d{2,5}){1,4}(?![\w]))"
+    rf"|(?P<phone>(?<![\w.,])(?:{ABROAD}|{AT_HOME})(?!\w|\.\d))"
     rf"|\b(?P<title>{'|'.join(TITLES)})\b\.? (?P<name>{NAME}(?: {NAME})?)"
 )
 # What any of the patterns needs: texts without it are left alone unread.
@@ -69,8 +77,7 @@ def find_personal(text: str) -> Iterator[tuple[str, str, int, int]]:
         value = match[0].lower() if kind == "email" else re.sub(r"[^A-Z0-9]", "", match[0])
         if kind == "ip":
             value = match[0]
-        if kind != "phone" or 8 <= len(value) <= 15:
-            yield kind, value, start, match.end()
+        yield kind, value, start, match.end()
 
 
 def luhn(digits: str) -> int:
