@@ -2,13 +2,13 @@
 
 Three patterns find assignments of passwords and tokens, access keys and long
 hexadecimal strings. Two character-bigram models then judge every other long
-identifier: one learned from the secrets that the patterns found, one from
-the ordinary words around them. An identifier whose log-likelihood ratio
-favours the random strings is reported as kind ``model``.
+identifier: one learned from random keys of the usual alphabets, one from
+ordinary names. An identifier whose log-likelihood ratio favours the random
+strings is reported as kind ``model``.
 
 Spans are in code points, end exclusive. Defined cases: a NULL or empty text
-has no spans. Without any training text the models know only their uniform
-prior and report nothing. Repeated rows are scanned each. Extra columns are
+has no spans. Given no training samples at all, the models know only their
+uniform prior and report nothing. Repeated rows are scanned each. Extra columns are
 kept by ``scan_secrets`` and ``redact_secrets``; the former adds a column.
 """
 
@@ -16,12 +16,11 @@ from __future__ import annotations
 
 import json
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitweave.llm.text import GAP
-
 # Kind, pattern, the group whose length counts, and its least length.
 PATTERNS = (
     (
@@ -37,10 +36,48 @@ KINDS = [kind for kind, *_ in PATTERNS] + ["model"]
 
 # Identifiers that the models judge: at least 20 characters, with a letter and a digit.
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"^[A-Za-z][A-Za-z0-9_-]{5,}$"
+
+# Alphabets of generated keys: hexadecimal, base 32 and 36 in either case, base 62, and base 64 for texts and URLs.
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+KEY_ALPHABETS = (
+    "0123456789abcdef", "0123456789ABCDEF", LOWER + "234567", UPPER + "234567", LOWER + DIGITS, UPPER + DIGITS,
+    LOWER + UPPER + DIGITS, LOWER + UPPER + DIGITS + "+/", LOWER + UPPER + DIGITS + "-_",
+)
+# Words that ordinary identifiers and paths are made of, in several languages.
+NAME_WORDS = """
+    access account action active address after agent album amount analysis annual answer archive article asset author
+    backup balance batch before binary block board branch browser budget buffer build button cache calendar campaign
+    category center change channel chapter check city class client cloud code collection column comment commit company
+    config connection contact content context control copy corpus count country course create current customer daily
+    data database date default delete delivery department description design detail device digital document domain
+    download draft edition editor education element email employee energy engine english entry error event example
+    export family feature field figure file filter final first folder format forum frame function future gallery game
+    general global group growth guide handler health height help history home house image import index industry info
+    input install invoice item journal json key language large last layer learning length level library license light
+    link list local location login machine main manager market master matrix media member memory menu message method
+    metric mobile model module month music name national network news node note number object office online option
+    order output package page panel paper parent part password patient path payment people period person phone photo
+    picture plan platform player point policy post power preview price print private process product profile program
+    project property public quality query question queue random range rate record region release remote report request
+    research response result review right role row sample schedule school science screen script search section security
+    select server service session setting shared short simple size small social source special sport stage standard
+    start state station status storage store stream string student study style summary supply support system table
+    target task team technology template test text theme thread ticket time title token tool topic total track traffic
+    training transfer travel type update upload url user value vector version video view volume warehouse water web
+    week weight width window word work world year zone
+    abteilung anfrage anleitung anzeige aufgabe auftrag ausgabe beispiel bericht bestellung bild datei daten deutsch
+    eingabe entwicklung ergebnis fehler gesellschaft geschichte jahr kunde lager nachricht nummer rechnung schule
+    seite sprache stadt strasse tabelle unternehmen verwaltung verzeichnis werkzeug wirtschaft woche zeit
+    adresse annee bibliotheque bonjour commande compte conseil demande developpement dossier ecole entreprise equipe
+    exemple facture fichier jour langue livre maison message mois nouvelle numero page paiement produit question
+    rapport recherche reponse semaine societe travail utilisateur ville voyage
+    archivo ayuntamiento busqueda calle ciudad cliente codigo correo cuenta desarrollo ejemplo empresa escuela fecha
+    gobierno historia informe lengua libro mensaje nombre noticia numero pagina pedido producto pregunta proyecto
+    respuesta semana servicio sociedad trabajo usuario
+""".split()
 
 # Character classes of the models: each letter and digit, and one class for the rest.
-ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+ALPHABET = LOWER + UPPER + DIGITS
 CLASSES = len(ALPHABET) + 1
 # Weight, in pairs, of a class's overall share against its share after a given class.
 PRIOR = 50
@@ -118,24 +155,23 @@ def train_models(samples: DataFrame) -> list[float]:
     return ratios
 
 
-def labelled_words(docs: DataFrame, text_column: str) -> DataFrame:
-    """Training samples from the texts that hold pattern secrets.
+def labelled_words() -> list[tuple[str, bool]]:
+    """Training samples (word, is_secret): made-up keys of each usual alphabet, and made-up ordinary identifiers.
 
-    The characters of each secret are labelled secret; the other words of
-    the same texts that look like identifiers are labelled ordinary.
+    They are the same in every run, so an identifier is judged alike in every corpus.
     """
-    rows = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    quick = " | ".join(f"text rlike r'{p}'" for p in (r"AKIA[A-Z0-9]{16}", r"[0-9a-f]{24}"))
-    has_secret = F.expr(quick.replace(" | ", " or ")) | F.col("text").rlike(PATTERNS[0][1])
-    rows = rows.where(has_secret)
-    secret = F.concat(*[F.regexp_extract_all("text", F.lit(p), F.lit(group)) for _, p, group, _ in PATTERNS])
-    rest = F.regexp_replace("text", "|".join(p for _, p, _, _ in PATTERNS), " ")
-    ordinary = F.filter(F.split(rest, GAP), lambda w: w.rlike(ORDINARY))
-    label = lambda words, is_secret: F.transform(
-        words, lambda w: F.struct(w.alias("word"), F.lit(is_secret).alias("is_secret"))
-    )
-    long_enough = F.filter(secret, lambda w: F.length(w) >= 16)
-    return rows.select(F.explode(F.concat(label(long_enough, True), label(ordinary, False))).alias("s")).select("s.*")
+    draw = random.Random(1)
+    keys = ["".join(draw.choices(letters, k=40)) for letters in KEY_ALPHABETS for _ in range(600)]
+    names = []
+    for _ in range(6000):
+        words = draw.choices(NAME_WORDS, k=draw.randint(2, 5))
+        style = draw.choice((str.lower, str.lower, str.lower, str.capitalize, str.upper))
+        day = f"{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"
+        number = draw.choice((str(draw.randint(0, 99)), str(draw.randint(1990, 2039)), day))
+        words.insert(draw.randint(1, len(words)), number)
+        names.append(draw.choice(("_", "_", "-", "-", "/", "")).join(map(style, words)))
+    rulers = [mark * 40 for mark in "-=_+/0"]
+    return [(word, True) for word in keys] + [(word, False) for word in names + rulers * 5]
 
 
 def scan_secrets(
@@ -147,11 +183,13 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``spans_column``: array of (start, kind, end), kinds numbered as in ``KINDS``.
 
-    ``samples`` (word, is_secret) trains the models; by default they learn
-    from the pattern secrets of all of ``docs``. ``min_ratio`` is the least
+    ``samples`` (word, is_secret) trains the models, by default
+    ``labelled_words``. ``min_ratio`` is the least
     mean log-likelihood ratio per character pair for a model span.
     """
-    ratios = train_models(labelled_words(docs, text_column) if samples is None else samples)
+    if samples is None:
+        samples = docs.sparkSession.createDataFrame(labelled_words(), "word string, is_secret boolean")
+    ratios = train_models(samples)
     table = F.from_json(F.lit(json.dumps([round(r, 6) for r in ratios])), "array<double>")
     text = F.coalesce(F.col(text_column), F.lit(""))
     based = docs.withColumns({"base_": base_spans(text), "others_": _found(text, len(PATTERNS), IDENTIFIER, 0, 20)})
