@@ -10,8 +10,9 @@ and skips nodes and entries whose stored distances rule them out.
 
 Components are whole numbers, so scores are exact, and ties go to the smaller
 id. Defined cases: vectors that are NULL or hold a NULL or non-finite
-component take no part, neither do rows without an id or vectors of another
-length than the longest. Repeated rows are candidates each. Extra columns are
+component take no part, neither do rows without an id. Vectors of each length
+are searched by themselves, and an id with vectors of several lengths has a
+ranking for each. Repeated rows are candidates each. Extra columns are
 ignored. Fewer candidates than ``k`` give fewer rows, an empty table none.
 """
 
@@ -130,21 +131,25 @@ def search_tree(nodes: list[dict], query_id: int, query: np.ndarray, length2: in
     return list(zip(scores.astype("int64").tolist(), found.tolist(), strict=True))
 
 
-def index_vectors(vectors: DataFrame, length2: int, trees: int) -> DataFrame:
-    """Deal (vec_id, vector) out to ``trees`` trees, build and store them: tree, nodes."""
+def index_vectors(vectors: DataFrame) -> DataFrame:
+    """Deal (vec_id, vector, size, length2, trees) out to ``trees`` trees for each size.
+
+    They are built and stored: size, tree, nodes.
+    """
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = build_tree(rows["vec_id"].to_numpy(), np.stack(rows["vector"]), length2)
+        nodes = build_tree(rows["vec_id"].to_numpy(), np.stack(rows["vector"]), int(rows["length2"].iloc[0]))
         for node in nodes:
             if node["children"]:
                 children = [nodes[c] for c in node["children"]]
                 node["child_centres"] = np.stack([c["centre"] for c in children])
                 node["child_radius"] = np.array([c["radius"] for c in children])
                 node["child_far"] = np.array([c["to_parent"] for c in children])
-        return pd.DataFrame({"tree": [key[0]], "nodes": [pickle.dumps(nodes)]})
+        return pd.DataFrame({"size": [key[0]], "tree": [key[1]], "nodes": [pickle.dumps(nodes)]})
 
-    dealt = vectors.withColumn("tree", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(trees)))
-    return staged(dealt.groupBy("tree").applyInPandas(build, "tree long, nodes binary"), "metric_trees")
+    dealt = vectors.withColumn("tree", F.pmod(F.xxhash64("vec_id", "vector"), "trees"))
+    built = dealt.groupBy("size", "tree").applyInPandas(build, "size int, tree long, nodes binary")
+    return staged(built, "metric_trees")
 
 
 def largest_products(
@@ -155,7 +160,7 @@ def largest_products(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """For each row where ``is_query`` holds, the ``k`` other rows with the largest inner products.
+    """For each row where ``is_query`` holds, the ``k`` other rows of its length with the largest inner products.
 
     Columns: query_id, rank, vec_id, score. Queries are searched in blocks,
     each block in each tree by a task of its own; only the best ``k`` of each
@@ -166,35 +171,37 @@ def largest_products(
         quantized(F.col(vector_column), scale).alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     ).where("vec_id is not null and vector is not null")
-    rows = staged(rows, "metric_vectors")
+    rows = staged(rows.withColumn("size", F.size("vector")), "metric_vectors")
     norm = F.aggregate("vector", F.lit(0).cast("long"), lambda acc, x: acc + x.cast("long") * x)
-    size, length2 = rows.agg(F.max(F.size("vector")), F.max(norm)).first()
-    rows = rows.where(F.size("vector") == F.lit(size or 0))
-    length2 = length2 or 0
-    tree_count = rows.count() // TREE_VECTORS + 1
-    trees = index_vectors(rows.drop("is_query"), length2, tree_count)
-
-    queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    blocks = queries.count() // QUERY_BLOCK + 1
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id", "query"), F.lit(blocks)))
-    asked = asked.withColumn("tree", each(tree_count))
-    opened = trees.withColumn("block", each(blocks))
+    sizes = rows.groupBy("size").agg(
+        F.max(norm).alias("length2"),
+        F.expr(f"count(*) div {TREE_VECTORS} + 1").alias("trees"),
+        F.expr(f"count_if(is_query) div {QUERY_BLOCK} + 1").alias("blocks"),
+    )
+    sizes = F.broadcast(staged(sizes, "metric_sizes"))
+    rows = rows.join(sizes, "size")
+    trees = index_vectors(rows.drop("is_query", "blocks"))
+
+    queries = rows.where("is_query").withColumnsRenamed({"vec_id": "query_id", "vector": "query"})
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id", "query"), "blocks")).withColumn("tree", each("trees"))
+    asked = asked.select("size", "block", "tree", "length2", "query_id", "query")
+    opened = trees.join(sizes, "size").select("size", each("blocks").alias("block"), "tree", "nodes")
 
     def search(asked: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(tree):
-            nodes = pickle.loads(tree["nodes"].iloc[0])
+            nodes, length2 = pickle.loads(tree["nodes"].iloc[0]), int(asked["length2"].iloc[0])
             for query_id, query in zip(asked["query_id"], asked["query"], strict=True):
                 best = search_tree(nodes, query_id, query.astype("float32"), length2, k)
-                found += [(query_id, vec_id, score) for score, vec_id in best]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+                found += [(len(query), query_id, vec_id, score) for score, vec_id in best]
+        return pd.DataFrame(found, columns=["size", "query_id", "vec_id", "score"]).astype("int64")
 
-    keys = ["block", "tree"]
+    keys = ["size", "block", "tree"]
     best = asked.groupBy(*keys).cogroup(opened.groupBy(*keys)).applyInPandas(
-        search, "query_id long, vec_id long, score long"
+        search, "size long, query_id long, vec_id long, score long"
     )
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    order = Window.partitionBy("query_id", "size").orderBy(F.col("score").desc(), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
