@@ -39,7 +39,7 @@ def quantized(vector: Column, scale: int) -> Column:
     """floor(scale * x) of each component as integers; NULL unless all are finite."""
     wide = vector.cast("array<double>")
     finite = F.forall(wide, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return F.when(finite & (F.size(wide) > 0), F.transform(wide, lambda x: F.floor(F.lit(scale) * x).cast("int")))
+    return F.when(finite & (F.size(wide) > 0), F.transform(wide, lambda x: F.floor(F.lit(scale) * x)))
 
 
 def _distance(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
