@@ -5,16 +5,17 @@ overlap in at least 80 % of their union, and every linked pair of different
 texts is either found or already connected through others.
 
 1. Documents with equal sets form a class; one of them stands for it.
-2. Shingles are put in one order, those of many documents last. Linked sets
-   share a shingle among the first fifth of each, so only these are compared.
-3. Classes that share such shingles are compared with the class that leads the
-   shingle. Linked classes form groups. This connects large groups of near
-   copies without comparing all their pairs.
-4. The token-group matrix holds a row for each part of a group: the union of
-   its members' shingles, as bits. A class that shares a leading shingle with
-   another group is held against that union, which bounds its overlap with
-   every member. Only groups that can reach the threshold are opened: their
-   members' sets are read and compared.
+2. Shingles are put in one order, common ones last. Linked sets share a
+   shingle among the first fifth of each, so only these are compared.
+3. The class with the smallest hash leads a shingle. Classes are compared with
+   the leader that they share most of these shingles with. This connects most
+   of a large group of near copies without comparing its pairs.
+4. The token-group matrix: classes with the same leader are similar, linked or
+   not, and form groups of bounded size. The matrix holds the union of each
+   group's shingles, as bits. A class that shares a leading shingle with a group
+   where others are connected is held against that union, which bounds its
+   overlap with every member. Only groups that can reach the threshold are
+   opened: their members' sets are read and compared.
 
 Words are runs of characters other than ASCII white space, A-Z in lower case.
 Defined cases: a text with fewer than five words is one shingle; one without
@@ -33,7 +34,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitweave.llm.components import connected_components
@@ -43,12 +44,15 @@ WORDS = 5
 # Link threshold as a whole-number ratio: 5 * overlap >= 4 * union.
 PART, WHOLE = 4, 5
 BATCH_BYTES = 4_000_000
-# A shingle counts as common from this many documents of one batch; the most common ones go last.
-COMMON = 4
-MOST_COMMON = 200_000
+# A shingle counts as common from this many among COUNTED shingles of one task; the most common ones go last.
+COMMON = 3
+COUNTED = 8_000_000
+MOST_COMMON = 500_000
 # Most members, on average, and shingles of one row of the token-group matrix.
-GROUP_PART = 32
+GROUP_PART = 256
 PART_SHINGLES = 1 << 20
+# Classes that one task holds against the union and against the members of one group, on average.
+BOUNDED, COMPARED = 64, 256
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -118,54 +122,59 @@ def _print(shingles: np.ndarray) -> int:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and fingerprint of each document; also rows of common shingles (doc_id NULL)."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def common(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, counts = np.unique(np.concatenate(sets or [np.empty(0, "uint64")]), return_counts=True)
+        many = counts >= COMMON
+        return pa.RecordBatch.from_pydict({
+            "doc_id": pa.nulls(int(many.sum()), pa.int64()), "n": pa.array(counts[many], pa.int64()),
+            "print": pa.array(shingles[many].view("int64")),
+        })
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for ids, sets in _sets(batches):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(ids, pa.int64()), "n": pa.array(map(len, sets), pa.int64()),
                 "print": pa.array(map(_print, sets), pa.int64()),
             })
-            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-            common = counts >= COMMON
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.nulls(int(common.sum()), pa.int64()), "n": pa.array(counts[common], pa.int64()),
-                "print": pa.array(shingles[common].view("int64")),
-            })
+            held.append(np.concatenate(sets))
+            size += len(held[-1])
+            if size > COUNTED:
+                yield common(held)
+                held, size = [], 0
+        yield common(held)
 
     return docs.mapInArrow(measure, "doc_id long, n long, print long")
 
 
-def leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """The shingles of each set that a linked set must share one of: shingle, print, indexed.
+def leading_shingles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The shingles of each set that a linked set must share one of: shingle, print.
 
     ``common`` holds the most common shingles, sorted by hash, with their
-    counts. ``indexed`` marks the shorter lead that suffices for the smaller set of a pair.
+    counts. Of the copies of one set that a task reads, one has rows.
     """
     hashes, counts = common
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {_print(np.empty(0, "uint64"))}
         for _, sets in _sets(batches):
-            sets = [s for s in sets if len(s)]
-            if not sets:
-                continue
-            sizes = np.array([len(s) for s in sets])
-            flat = np.concatenate(sets)
-            at = np.minimum(np.searchsorted(hashes, flat), max(len(hashes) - 1, 0))
-            weight = np.where(hashes[at] == flat, counts[at], 0) if len(hashes) else np.zeros(len(flat), "int64")
-            leads = sizes - -(-PART * sizes // WHOLE) + 1
-            shorter = sizes - -(-2 * PART * sizes // (PART + WHOLE)) + 1
-            chosen, ends = [], np.cumsum(sizes)
-            for a, b, n in zip((ends - sizes).tolist(), ends.tolist(), leads.tolist(), strict=True):
-                own = weight[a:b]
-                # Sets are sorted by hash already; a stable sort puts the common shingles last.
-                chosen.append(flat[a : a + n] if not own[:n].any() else flat[a:b][np.argsort(own, kind="stable")[:n]])
-            place = np.arange(leads.sum()) - np.repeat(np.cumsum(leads) - leads, leads)
-            prints = np.array([_print(s) for s in sets])
-            yield pa.RecordBatch.from_pydict({
-                "shingle": np.concatenate(chosen).view("int64"),
-                "print": np.repeat(prints, leads), "indexed": place < np.repeat(shorter, leads),
-            })
-
-    return docs.mapInArrow(lead, "shingle long, print long, indexed boolean")
+            fresh = {p: s for s in sets if (p := _print(s)) not in seen}
+            seen |= fresh.keys()
+            chosen = []
+            for own in fresh.values():
+                n = len(own) - -(-PART * len(own) // WHOLE) + 1
+                if len(hashes):
+                    at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+                    weight = np.where(hashes[at] == own, counts[at], 0)
+                    # Sets are sorted by hash already; a stable sort puts the common shingles last.
+                    own = own[np.argsort(weight, kind="stable")] if weight.any() else own
+                chosen.append(own[:n])
+            if chosen:
+                yield pa.RecordBatch.from_pydict({
+                    "shingle": np.concatenate(chosen).view("int64"), "print": np.repeat(list(fresh), list(map(len, chosen))),
+                })
+
+    return docs.mapInArrow(lead, "shingle long, print long")
 
 
 def token_bits(shingles: np.ndarray) -> np.ndarray:
@@ -220,12 +229,29 @@ def group_matrix(parts: DataFrame, bits: DataFrame) -> DataFrame:
     return members.mapInPandas(merge, "part string, token_union binary")
 
 
+def _dealt(asked: DataFrame, groups: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``block``: asked rows of one part in blocks of about ``size``, and the part's own rows in each."""
+    counts = staged(asked.groupBy("part").agg(F.expr(f"count(*) div {size} + 1").alias("blocks")), "asked_blocks")
+    dealt = asked.join(counts, "part").withColumn("block", F.pmod(F.xxhash64("cls"), "blocks")).drop("blocks")
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    copied = groups.join(counts, "part").select("*", each).drop("blocks")
+    return dealt, copied.toDF(*copied.columns)  # columns of its own, since both sides may come from one table
+
+
+def overlaps(own: np.ndarray, tokens: np.ndarray, owners: np.ndarray, members: int) -> np.ndarray:
+    """How many shingles a set shares with each of ``members`` sets, given all their shingles in order and whose they are."""
+    first, last = np.searchsorted(tokens, own), np.searchsorted(tokens, own, side="right")
+    counts = last - first
+    at = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+    return np.bincount(owners[at], minlength=members)
+
+
 def open_groups(asked: DataFrame, parts: DataFrame, bits: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between each asked class and a member of each group part asked for: (cls, part).
+    """Links (a, b) between each asked class and the members of each group part asked for: (cls, part, grp).
 
-    ``parts`` has the members (part, cls). A part is opened only if its token
-    union may hold enough of the class's shingles. One link is enough, since a
-    group's members are connected.
+    ``parts`` has the members (part, cls, grp). A part is opened only if its
+    token union may hold enough of the class's shingles. Of members that are
+    connected already (grp), one link is returned.
     """
 
     def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -234,31 +260,31 @@ def open_groups(asked: DataFrame, parts: DataFrame, bits: DataFrame, texts: Data
                 WHOLE * most_shared(n, np.frombuffer(own, "uint8"), np.frombuffer(union, "uint8")) >= PART * n
                 for n, own, union in zip(rows["n"], rows["shingles"], rows["token_union"], strict=True)
             ]
-            yield rows.loc[able, ["cls", "part"]]
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            links = []
-            for cls, own, members in zip(rows["cls"], rows["shingles"], rows["members"], strict=True):
+            yield rows.loc[able, ["cls", "part", "grp"]]
+
+    def compare(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(rows) and len(members):
+            sets = [np.frombuffer(s, "uint64") for s in members["shingles"]]
+            sizes, ids, groups = np.array([len(s) for s in sets]), members["cls"].to_numpy(), members["grp"].to_numpy()
+            tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(tokens)
+            tokens, owners = tokens[order], owners[order]
+            for cls, grp, own in zip(rows["cls"], rows["grp"], rows["shingles"], strict=True):
                 own = np.frombuffer(own, "uint64")
-                for member in members:
-                    theirs = np.frombuffer(member["shingles"], "uint64")
-                    if WHOLE * min(len(theirs), len(own)) < PART * max(len(theirs), len(own)):
-                        continue
-                    both = int((theirs[np.minimum(np.searchsorted(theirs, own), len(theirs) - 1)] == own).sum())
-                    if WHOLE * both >= PART * (len(theirs) + len(own) - both):
-                        links.append((cls, member["cls"]))
-                        break
-            yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
-
-    matrix = group_matrix(parts.join(asked.select("part").distinct(), "part", "left_semi"), bits)
-    held = asked.join(bits, "cls").join(matrix, "part").select("cls", "part", "n", "shingles", "token_union")
-    able = staged(held.mapInPandas(bound, "cls long, part string"), "able_groups")
-    opened = staged(parts.join(able.select("part").distinct(), "part", "left_semi").select("part", "cls"), "opened_groups")
+                both = overlaps(own, tokens, owners, len(sets))
+                near = np.flatnonzero((WHOLE * both >= PART * (sizes + len(own) - both)) & (groups != grp))
+                links += [(cls, b) for b in ids[near[np.unique(groups[near], return_index=True)[1]]].tolist()]
+        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+
+    matrix = staged(group_matrix(parts.join(asked.select("part").distinct(), "part", "left_semi"), bits), "group_matrix")
+    held, unions = _dealt(asked.join(bits, "cls"), matrix, BOUNDED)
+    able = staged(held.join(unions, ["part", "block"]).mapInPandas(bound, "cls long, part string, grp long"), "able_groups")
+    opened = staged(parts.join(able.select("part").distinct(), "part", "left_semi").select("part", "cls", "grp"), "opened_groups")
     sets = class_sets(texts, able.select("cls").union(opened.select("cls")), np.asarray, "ngram_sets").drop("n")
-    members = opened.join(sets, "cls").groupBy("part").agg(F.collect_list(F.struct("cls", "shingles")).alias("members"))
-    joined = able.join(sets, "cls").join(members, "part").select("cls", "shingles", "members")
-    return staged(joined.mapInPandas(compare, "a long, b long"), "ngram_links")
+    rows, members = _dealt(able.join(sets, "cls"), opened.join(sets, "cls"), COMPARED)
+    both = rows.groupBy("part", "block").cogroup(members.groupBy("part", "block"))
+    return staged(both.applyInPandas(compare, "a long, b long"), "ngram_links")
 
 
 def _near(n: Column, least: Column, most: Column) -> Column:
@@ -266,21 +292,14 @@ def _near(n: Column, least: Column, most: Column) -> Column:
     return (WHOLE * n >= PART * least) & (WHOLE * most >= PART * n)
 
 
-def _contested(leads: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Leads (shingle, cls, n, indexed) with their group, where a shingle has more than one group."""
-    if groups is not None:
-        leads = leads.join(groups, leads["cls"] == groups["node"], "left").drop("node")
-        leads = leads.withColumn("grp", F.coalesce("component", "cls")).drop("component")
-        leads = staged(leads, "grouped_leads")
-    else:
-        leads = leads.withColumn("grp", F.col("cls"))
-    # The class that leads a shingle: the one with the smallest hash, so that leaders vary between shingles.
-    order = F.struct(
-        F.xxhash64("grp", "cls"), F.col("cls").alias("leader"), F.col("grp").alias("of"), F.col("n").alias("leader_n")
-    )
-    shared = leads.groupBy("shingle").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi"), F.min(order).alias("first"))
-    shared = staged(shared.where("lo < hi").select("shingle", "first.leader", "first.of", "first.leader_n"), "shared_shingles")
-    return staged(leads.join(shared, "shingle"), "contested_leads")
+def nearest_leaders(leads: DataFrame) -> DataFrame:
+    """cls and leader: the class of near size that leads most of its leading shingles (shingle, cls, n)."""
+    # Hashes decide, so that leaders vary between shingles, but similar classes have few.
+    order = F.struct(F.xxhash64("cls"), F.col("cls").alias("leader"), F.col("n").alias("leader_n"))
+    first = leads.groupBy("shingle").agg(F.min(order).alias("first")).select("shingle", "first.leader", "first.leader_n")
+    near = (F.col("cls") != F.col("leader")) & _near(F.col("n"), F.col("leader_n"), F.col("leader_n"))
+    rows = leads.join(first, "shingle").where(near).groupBy("cls", "leader").count()
+    return rows.groupBy("cls").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -297,38 +316,41 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     classes = prints.where("n > 0").groupBy("print", "n").agg(F.min("doc_id").alias("cls"), F.count("*").alias("copies"))
     classes = staged(classes, "ngram_classes")
 
-    # Shingles that lead in more than one class.
-    leads = staged(leading_shingles(texts, (hashes[order], counts[order])), "leading_shingles")
-    shared = leads.groupBy("shingle").agg(F.min("print").alias("lo"), F.max("print").alias("hi")).where("lo < hi")
-    shared = staged(shared.select("shingle"), "shared_shingles")
-    leads = leads.join(shared, "shingle").distinct().join(classes.drop("copies"), "print")
-    leads = staged(leads.select("shingle", "cls", "n", "indexed"), "class_leads")
-
+    # Shingles that lead in more than one class. All leading shingles are shuffled once.
+    same = Window.partitionBy("shingle")
+    leads = leading_shingles(texts, (hashes[order], counts[order])).select(
+        "shingle", "print", F.min("print").over(same).alias("lo"), F.max("print").over(same).alias("hi")
+    )
+    leads = staged(leads.where("lo < hi").select("shingle", "print").distinct(), "shared_shingles")
+    leads = staged(leads.join(classes.drop("copies"), "print").select("shingle", "cls", "n"), "class_leads")
     bits = class_sets(texts, leads.select("cls"), token_bits, "ngram_bits")
-    groups = None
-    for _ in range(2):
-        rows = _contested(leads, groups)
-        near = _near(F.col("n"), F.col("leader_n"), F.col("leader_n"))
-        rows = rows.where((F.col("grp") != F.col("of")) & near).groupBy("cls", "leader").count()
-        nearest = rows.groupBy("cls").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-        nearest = staged(nearest, "nearest_leaders")
-        leaders = nearest.select(F.col("leader").cast("string").alias("part"), F.col("leader").alias("cls")).distinct()
-        found = open_groups(nearest.select("cls", F.col("leader").cast("string").alias("part")), leaders, bits, texts)
-        groups = connected_components(found if groups is None else found.union(groups))
-
-    rows = _contested(leads, groups).drop("leader", "of", "leader_n")
-    members = rows.select("cls", "grp", "n").distinct()
-    count = F.ceil(F.greatest(F.count("*") / GROUP_PART, F.sum("n") / PART_SHINGLES))
-    counts = staged(members.groupBy("grp").agg(count.alias("parts")), "group_sizes")
-    part = F.concat_ws("/", "grp", F.pmod(F.xxhash64("cls"), "parts"))
-    parts = staged(members.join(counts, "grp").select("cls", "grp", part.alias("part")), "group_parts")
 
-    index = rows.where("indexed").join(parts.select("cls", "part"), "cls")
-    index = index.groupBy("shingle", "part", F.col("grp").alias("other")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    probe = rows.select("shingle", "cls", "grp", "n")
+    nearest = staged(nearest_leaders(leads), "nearest_leaders")
+    leader = F.col("leader").cast("string").alias("part")
+    leaders = nearest.select(leader, F.col("leader").alias("cls"), F.col("leader").alias("grp")).distinct()
+    groups = connected_components(open_groups(nearest.select("cls", leader, F.col("cls").alias("grp")), leaders, bits, texts))
+
+    # Classes with the same leader stand in one group, cut into parts of bounded size.
+    members = leads.select("cls", "n").distinct().join(nearest, "cls", "left")
+    members = members.select("cls", "n", F.coalesce("leader", "cls").alias("leader"))
+    count = F.ceil(F.greatest(F.count("*") / GROUP_PART, F.sum("n") / PART_SHINGLES))
+    counts = staged(members.groupBy("leader").agg(count.alias("parts")), "group_sizes")
+    part = F.concat_ws("/", "leader", F.pmod(F.xxhash64("cls"), "parts")).alias("part")
+    # Of two sets of connected classes, the smaller one's members ask for the groups of the larger one's.
+    sizes = staged(groups.groupBy("component").agg(F.count("*").alias("size")), "component_sizes")
+    grouped = groups.join(sizes, "component").withColumnRenamed("node", "cls")
+    rank = F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "cls").alias("grp")).alias("rank")
+    parts = members.join(counts, "leader").join(grouped, "cls", "left").select("cls", part, rank)
+    parts = staged(parts.select("*", "rank.grp"), "group_parts")
+
+    rows = staged(leads.join(parts, "cls"), "grouped_leads")
+    index = rows.groupBy("shingle", "part").agg(
+        F.max("rank").alias("largest"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
+    probe = rows.select("shingle", "cls", "rank", "grp", "n")
     near = _near(F.col("n"), F.col("least"), F.col("most"))
-    asked = staged(index, "shingle_groups").join(probe, "shingle").where((F.col("grp") != F.col("other")) & near)
-    asked = staged(asked.select("cls", "part").distinct(), "asked_groups")
+    asked = staged(index, "shingle_groups").join(probe, "shingle").where((F.col("rank") < F.col("largest")) & near)
+    asked = staged(asked.select("cls", "part", "grp").distinct(), "asked_groups")
     linked = connected_components(open_groups(asked, parts, bits, texts).union(groups))
     linked = classes.join(linked, classes["cls"] == linked["node"], "left")
     named = linked.select("print", "n", F.coalesce("component", "cls").alias("component"), "copies", "node")

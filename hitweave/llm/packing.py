@@ -3,6 +3,8 @@
 Bounded-space online best-fit: a fixed number of sequences is open at a time,
 found through a bitset of their free space. A piece goes where it leaves the
 least space; when too many sequences are open, the fullest one is closed.
+Pieces come in waves, the longest of each wave first, so that the short ones
+fill what the long ones leave.
 
 Defined cases: a NULL or empty text is a document of its end token only.
 Repeated rows are packed as often as they occur. Extra columns are ignored. An
@@ -13,80 +15,85 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitweave.llm.text import staged
 from hitweave.llm.tokens import token_pieces, tokenizer_file
 
-# Pieces that one task packs. Each task leaves at most a few sequences part-filled.
-PIECES_PER_TASK = 50_000
+# Pieces that one task packs, if they are dealt out first. Each task leaves a few sequences part-filled.
+PIECES_PER_TASK = 100_000
+# Pieces sorted by length at a time, and sequences open at a time.
+WAVE = 8_000
+OPEN_LIMIT = 2_048
 
 
-def best_fit(lengths: list[int], capacity: int, open_limit: int) -> tuple[list[int], list[int]]:
-    """Sequence number and offset of each piece, in the order given."""
-    free_sizes = 0  # bit f is set while a sequence with f free places is open
-    by_free: list[list[int]] = [[] for _ in range(capacity + 1)]
-    is_open, made = 0, 0
-    sequences, offsets = [], []
+class OpenSequences:
+    """Sequences with free space, at most ``limit`` of them."""
 
-    def lowest(bits: int) -> int:
-        return (bits & -bits).bit_length() - 1
+    def __init__(self, capacity: int, limit: int):
+        self.capacity, self.limit = capacity, limit
+        self.free_sizes = 0  # bit f is set while a sequence with f free places is open
+        self.by_free: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self.open, self.made = 0, 0
 
-    def take(free: int) -> int:
-        nonlocal free_sizes
-        sequence = by_free[free].pop()
-        if not by_free[free]:
-            free_sizes ^= 1 << free
+    def _take(self, free: int) -> int:
+        sequence = self.by_free[free].pop()
+        if not self.by_free[free]:
+            self.free_sizes ^= 1 << free
+        self.open -= 1
         return sequence
 
-    for length in lengths:
-        if fitting := free_sizes >> length:
-            free = length + lowest(fitting)
-            sequence = take(free)
-        else:
-            free, sequence = capacity, made
-            made, is_open = made + 1, is_open + 1
-        sequences.append(sequence)
-        offsets.append(capacity - free)
-        free -= length
-        if free:
-            by_free[free].append(sequence)
-            free_sizes |= 1 << free
-        else:
-            is_open -= 1
-        if is_open > open_limit:
-            take(lowest(free_sizes))
-            is_open -= 1
-    return sequences, offsets
-
-
-def pack_pieces(pieces: DataFrame, capacity: int, open_limit: int = 20_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces (doc_id, piece, length, ...) of at most ``capacity``.
-
-    Full pieces are sequences by themselves. The others are dealt out evenly
-    by hash and packed from the longest to the shortest in each task.
-    """
-    full = pieces.where(F.col("length") == capacity).withColumns(
-        {"sequence_id": 2 * F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
-    )
-    rest = pieces.where(F.col("length") < capacity)
-    tasks = rest.count() // PIECES_PER_TASK + 1
-    order = F.xxhash64("doc_id", "piece")
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = list(batches)
-        if rows:
-            rows = pd.concat(rows, ignore_index=True)
-            sequences, offsets = best_fit(rows["length"].tolist(), capacity, open_limit)
-            first = TaskContext.get().partitionId() << 33
-            yield rows.assign(sequence_id=[first + 2 * s + 1 for s in sequences], offset=offsets)
+    def _least(self, length: int) -> int:
+        """The least free space of at least ``length``."""
+        fitting = self.free_sizes >> length
+        return length + (fitting & -fitting).bit_length() - 1
 
-    dealt = rest.repartition(tasks, order).sortWithinPartitions(F.col("length").desc(), order)
-    packed = dealt.mapInPandas(pack, full.schema)
-    return full.unionByName(packed)
+    def place(self, length: int) -> tuple[int, int]:
+        """Sequence number and offset of the next piece."""
+        if self.free_sizes >> length:
+            free = self._least(length)
+            sequence = self._take(free)
+        else:
+            free, sequence = self.capacity, self.made
+            self.made += 1
+        if left := free - length:
+            self.by_free[left].append(sequence)
+            self.free_sizes |= 1 << left
+            self.open += 1
+            if self.open > self.limit:
+                self._take(self._least(0))
+        return sequence, self.capacity - free
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, open_limit: int = OPEN_LIMIT) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces (length, ...) of at most ``capacity``, each task by itself."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences, waiting = OpenSequences(capacity, open_limit), []
+        first = TaskContext.get().partitionId() << 33
+
+        def placed() -> list[pa.RecordBatch]:
+            wave = pa.Table.from_batches(waiting)
+            waiting.clear()
+            wave = wave.take(np.argsort(-wave["length"].to_numpy(), kind="stable"))
+            places = np.array([sequences.place(n) for n in wave["length"].to_pylist()], "int64").reshape(-1, 2)
+            wave = wave.append_column("sequence_id", pa.array(places[:, 0] + first))
+            return wave.append_column("offset", pa.array(places[:, 1])).to_batches()
+
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) >= WAVE:
+                yield from placed()
+        if waiting:
+            yield from placed()
+
+    schema = StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
+    return pieces.mapInArrow(pack, schema)
 
 
 def pack_documents(
@@ -95,14 +102,17 @@ def pack_documents(
     """Tokenize ``docs`` and place every piece in a sequence.
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset, and with ``with_ids`` the piece's token ids.
+    offset, and with ``with_ids`` the piece's token ids. Ids are packed in the
+    task that made them, so they are never shuffled; without ids, the pieces of
+    all tasks are dealt out anew, which leaves fewer sequences part-filled.
     """
     pieces = token_pieces(docs, tokenizer, end_id, capacity, **columns)
-    if not with_ids:
-        return pack_pieces(staged(pieces.drop("ids"), "token_pieces"), capacity)
-    pieces = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "token_pieces")
-    placed = pack_pieces(pieces.drop("ids"), capacity)
-    return placed.join(pieces.select("row", "ids"), "row").drop("row")
+    if with_ids:
+        return pack_pieces(pieces, capacity)
+    pieces = staged(pieces.drop("ids"), "token_pieces")
+    order = F.xxhash64("doc_id", "piece")
+    dealt = pieces.repartition(pieces.count() // PIECES_PER_TASK + 1, order).sortWithinPartitions(order, "length", "ids_crc32")
+    return pack_pieces(dealt, capacity)
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
