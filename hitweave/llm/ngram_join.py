@@ -46,7 +46,7 @@ PART, WHOLE = 4, 5
 BATCH_BYTES = 4_000_000
 # A shingle counts as common from this many among COUNTED shingles of one task; the most common ones go last.
 COMMON = 3
-COUNTED = 8_000_000
+COUNTED = 4_000_000
 MOST_COMMON = 500_000
 # Most members, on average, and shingles of one row of the token-group matrix.
 GROUP_PART = 256
@@ -123,11 +123,15 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and fingerprint of each document; also rows of common shingles (doc_id NULL)."""
 
     def common(sets: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, counts = np.unique(np.concatenate(sets or [np.empty(0, "uint64")]), return_counts=True)
-        many = counts >= COMMON
+        shingles = np.concatenate([np.empty(0, "uint64"), *sets])
+        sets.clear()
+        shingles.sort()
+        # One that stands again COMMON - 1 places later is common; only these are counted.
+        shingles = shingles[np.isin(shingles, shingles[COMMON - 1 :][shingles[COMMON - 1 :] == shingles[: 1 - COMMON]])]
+        shingles, counts = np.unique(shingles, return_counts=True)
         return pa.RecordBatch.from_pydict({
-            "doc_id": pa.nulls(int(many.sum()), pa.int64()), "n": pa.array(counts[many], pa.int64()),
-            "print": pa.array(shingles[many].view("int64")),
+            "doc_id": pa.nulls(len(shingles), pa.int64()), "n": pa.array(counts, pa.int64()),
+            "print": pa.array(shingles.view("int64")),
         })
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +145,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             size += len(held[-1])
             if size > COUNTED:
                 yield common(held)
-                held, size = [], 0
+                size = 0
         yield common(held)
 
     return docs.mapInArrow(measure, "doc_id long, n long, print long")

@@ -14,21 +14,21 @@ empty table gives no sequences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hitweave.llm.text import staged
-from hitweave.llm.tokens import token_pieces, tokenizer_file
+from hitweave.llm.tokens import PIECES, token_pieces, tokenizer_file
 
 # Pieces that one task packs, if they are dealt out first. Each task leaves a few sequences part-filled.
 PIECES_PER_TASK = 100_000
 # Pieces sorted by length at a time, and sequences open at a time.
-WAVE = 8_000
+WAVE = 4_000
 OPEN_LIMIT = 2_048
 
 
@@ -70,30 +70,27 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, open_limit: int = OPEN_LIMIT) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces (length, ...) of at most ``capacity``, each task by itself."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences, waiting = OpenSequences(capacity, open_limit), []
-        first = TaskContext.get().partitionId() << 33
-
-        def placed() -> list[pa.RecordBatch]:
-            wave = pa.Table.from_batches(waiting)
-            waiting.clear()
-            wave = wave.take(np.argsort(-wave["length"].to_numpy(), kind="stable"))
-            places = np.array([sequences.place(n) for n in wave["length"].to_pylist()], "int64").reshape(-1, 2)
-            wave = wave.append_column("sequence_id", pa.array(places[:, 0] + first))
-            return wave.append_column("offset", pa.array(places[:, 1])).to_batches()
-
-        for batch in batches:
-            waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= WAVE:
-                yield from placed()
-        if waiting:
+def pack_pieces(
+    batches: Iterator[pa.RecordBatch], capacity: int, open_limit: int = OPEN_LIMIT
+) -> Iterator[pa.RecordBatch]:
+    """Add ``sequence_id`` and ``offset`` to one task's pieces (length, ...) of at most ``capacity``."""
+    sequences, waiting = OpenSequences(capacity, open_limit), []
+    first = TaskContext.get().partitionId() << 33
+
+    def placed() -> list[pa.RecordBatch]:
+        wave = pa.Table.from_batches(waiting)
+        waiting.clear()
+        wave = wave.take(np.argsort(-wave["length"].to_numpy(), kind="stable"))
+        places = np.array([sequences.place(n) for n in wave["length"].to_pylist()], "int64").reshape(-1, 2)
+        wave = wave.append_column("sequence_id", pa.array(places[:, 0] + first))
+        return wave.append_column("offset", pa.array(places[:, 1])).to_batches(max_chunksize=WAVE // 8)
+
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= WAVE:
             yield from placed()
-
-    schema = StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
-    return pieces.mapInArrow(pack, schema)
+    if waiting:
+        yield from placed()
 
 
 def pack_documents(
@@ -106,13 +103,14 @@ def pack_documents(
     task that made them, so they are never shuffled; without ids, the pieces of
     all tasks are dealt out anew, which leaves fewer sequences part-filled.
     """
-    pieces = token_pieces(docs, tokenizer, end_id, capacity, **columns)
+    pack = partial(pack_pieces, capacity=capacity)
+    places = ", sequence_id long, offset long"
     if with_ids:
-        return pack_pieces(pieces, capacity)
-    pieces = staged(pieces.drop("ids"), "token_pieces")
+        return token_pieces(docs, tokenizer, end_id, capacity, then=pack, schema=PIECES + places, **columns)
+    pieces = staged(token_pieces(docs, tokenizer, end_id, capacity, **columns).drop("ids"), "token_pieces")
     order = F.xxhash64("doc_id", "piece")
     dealt = pieces.repartition(pieces.count() // PIECES_PER_TASK + 1, order).sortWithinPartitions(order, "length", "ids_crc32")
-    return pack_pieces(dealt, capacity)
+    return dealt.mapInArrow(pack, PIECES.replace("ids array<int>, ", "") + places)
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

@@ -117,12 +117,13 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_found(text, k, *pattern[1:]) for k, pattern in enumerate(PATTERNS)]))
 
 
-def _bigrams(word: str) -> Column:
-    """Class-pair numbers of the neighbouring characters of column ``word``."""
-    kind = lambda i: F.coalesce(
-        F.nullif(F.instr(F.lit(ALPHABET), F.substring(F.col(word), i, F.lit(1))), F.lit(0)), F.lit(CLASSES)
-    ) - 1
-    return F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: kind(i) * CLASSES + kind(i + 1))
+def _bigrams(word: Column) -> Column:
+    """Class-pair numbers of the neighbouring characters of a word, each character classed once."""
+    kind = lambda c: F.coalesce(F.nullif(F.instr(F.lit(ALPHABET), c), F.lit(0)), F.lit(CLASSES)) - 1
+    kinds = F.transform(F.split(word, ""), kind)
+    # Inside the lambda, the classes are a value that is computed already.
+    pairs = lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), lambda a, b: a * CLASSES + b)
+    return F.filter(F.element_at(F.transform(F.array(kinds), pairs), 1), lambda pair: pair.isNotNull())
 
 
 def train_models(samples: DataFrame) -> list[float]:
@@ -133,7 +134,7 @@ def train_models(samples: DataFrame) -> list[float]:
     """
     pairs = (
         samples.where(F.length("word") > 1)
-        .select("is_secret", F.explode(_bigrams("word")).alias("pair"))
+        .select("is_secret", F.explode(_bigrams(F.col("word"))).alias("pair"))
         .groupBy("is_secret", "pair")
         .count()
     )
@@ -192,29 +193,33 @@ def scan_secrets(
     ratios = train_models(samples)
     table = F.from_json(F.lit(json.dumps([round(r, 6) for r in ratios])), "array<double>")
     text = F.coalesce(F.col(text_column), F.lit(""))
-    based = docs.withColumns({"base_": base_spans(text), "others_": _found(text, len(PATTERNS), IDENTIFIER, 0, 20)})
+    # Spans and words of the identifiers, in the order in which they stand.
+    others = F.arrays_zip(
+        _found(text, len(PATTERNS), IDENTIFIER, 0, 20).alias("span"),
+        F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0)).alias("word"),
+    )
+
+    def judged(found: Column) -> Column:
+        """All spans, given those of the patterns and the identifiers."""
 
-    def kind(span: Column, i: Column) -> Column:
-        at = F.substring(text, span["start"] + 1 + i, F.lit(1))
-        return F.coalesce(F.nullif(F.instr(F.lit(ALPHABET), at), F.lit(0)), F.lit(CLASSES)) - 1
+        def random(other: Column) -> Column:
+            span = other["span"]
+            total = F.aggregate(_bigrams(other["word"]), F.lit(0.0), lambda acc, pair: acc + F.get(table, pair))
+            apart = ~F.exists(found["base"], lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+            return apart & (total > min_ratio * (F.length(other["word"]) - 1))
 
-    def random(span: Column) -> Column:
-        last = span["end"] - span["start"] - 2
-        total = F.aggregate(
-            F.sequence(F.lit(0), last),
-            F.lit(0.0),
-            lambda acc, i: acc + F.get(table, kind(span, i) * CLASSES + kind(span, i + 1)),
-        )
-        apart = ~F.exists("base_", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return apart & (total > min_ratio * (last + 1))
+        return F.array_sort(F.concat(found["base"], F.filter(found["others"], random)["span"]))
 
-    spans = F.array_sort(F.concat("base_", F.filter("others_", random)))
-    return based.withColumn(spans_column, spans).drop("base_", "others_")
+    found = F.array(F.struct(base_spans(F.col(text_column)).alias("base"), others.alias("others")))
+    return docs.withColumn(spans_column, F.element_at(F.transform(found, judged), 1))
 
 
 def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[SECRET]", **options) -> DataFrame:
     """``docs`` with every secret in ``text_column`` replaced by ``mark``; other texts stay as they are."""
-    found = scan_secrets(docs, text_column, spans_column="redact_", **options)
+    spans = "redacted_spans"
+    while spans in docs.columns:
+        spans += "_"
+    found = scan_secrets(docs, text_column, spans_column=spans, **options)
     text = F.col(text_column)
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -224,9 +229,9 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[SEC
         return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), out.alias("out"))
 
     clean = F.aggregate(
-        "redact_", begin, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
+        spans, begin, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
     )
-    return found.withColumn(text_column, F.when(F.size("redact_") > 0, clean).otherwise(text)).drop("redact_")
+    return found.withColumn(text_column, F.when(F.size(spans) > 0, clean).otherwise(text)).drop(spans)
 
 
 def _listed(spans: Column) -> Column:

@@ -5,11 +5,11 @@ names after a form of address are found by patterns. Each distinct value gets
 one surrogate, derived from a secret key: the same value always becomes the
 same surrogate, in whichever format it is written, and different values stay
 different. A surrogate that another value has, or that is itself a value of
-the corpus, is drawn again.
+the corpus, is drawn again, with more letters where the format allows it.
 
 Digits stay digits and letters stay letters of their case; card numbers keep
 a valid or invalid check digit. Names are made of syllables of their own
-script, with an ending for the gender that the form of address tells.
+script, with an ending for the gender that any form of address before them tells.
 
 Defined cases: NULL and empty texts stay as they are, as do texts without
 personal data. Repeated rows are changed alike. All columns are kept.
@@ -17,8 +17,8 @@ personal data. Repeated rows are changed alike. All columns are kept.
 
 from __future__ import annotations
 
-import hashlib
 import hmac
+import os
 import re
 from collections.abc import Iterator
 
@@ -42,7 +42,8 @@ BRACKET = rf"(?:{AFTER_AREA})\)[ .-]?"
 ABROAD = rf"\+\d(?:(?:(?:{AFTER_COUNTRY})[ .-]?\(?|{BRACKET}|[ .-](?=\d\d))?\d){{7,14}}"
 # A long group after a point is a decimal fraction.
 AT_HOME = rf"(?=\(\d{{1,5}}\)|\d{{2,5}}[ .-])\(?\d(?:(?:{BRACKET}|[ -](?=\d\d)|\.(?=\d{{2,5}}(?!\d)))?\d){{7,14}}"
-NAME = r"[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^\W\d_]+"
+CAPITALS = "".join(c for c in map(chr, range(0x2000)) if c.isupper() or c.istitle())
+NAME = rf"[{CAPITALS}][^\W\d_]+"
 PERSONAL = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
@@ -63,7 +64,7 @@ SCRIPTS = {
 
 
 def find_personal(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Kind, normal form, start and end of every value in ``text``."""
+    """Kind (for given names with the gender told: ``given-m``), normal form, start and end of every value in ``text``."""
     for match in PERSONAL.finditer(text):
         kind, start = match.lastgroup, match.start()
         if kind == "name":
@@ -86,10 +87,17 @@ def luhn(digits: str) -> int:
     return sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
-def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
+def script_of(letter: str) -> str:
+    """The script in which a made-up name is written."""
+    code = ord(letter)
+    return "greek" if 0x370 <= code < 0x400 or 0x1F00 <= code < 0x2000 else "cyrillic" if 0x400 <= code < 0x530 else "latin"
+
+
+def surrogate(kind: str, value: str, key: bytes, attempt: int, gender: str = "n") -> str:
     """The ``attempt``-th surrogate of a normal form."""
     seed = f"{attempt}:{kind}:{value}".encode()
-    draws = int.from_bytes(b"".join(hmac.digest(key, seed + bytes([i]), "sha512") for i in range(1 + len(value) // 40)))
+    blocks = range(1 + (len(value) + attempt) // 40)
+    draws = int.from_bytes(b"".join(hmac.digest(key, seed + i.to_bytes(4), "sha512") for i in blocks))
 
     def draw(n: int) -> int:
         nonlocal draws
@@ -98,18 +106,26 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
 
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
-    if kind == "family" or kind.startswith("given"):
-        script = "greek" if "α" <= value[0] <= "ω" else "cyrillic" if "а" <= value[0] <= "я" else "latin"
-        consonants, vowels, endings = SCRIPTS[script]
+    if kind in ("family", "given"):
+        consonants, vowels, endings = SCRIPTS[script_of(value[0])]
         syllables = max(2, len(value) // 2) + attempt // 4
         made = "".join(consonants[draw(len(consonants))] + vowels[draw(len(vowels))] for _ in range(syllables))
-        return made + (endings[kind[-1]] if kind != "family" else "")
+        return made + (endings[gender] if kind == "given" else "")
     local, at, domain = value.partition("@")
-    letter = lambda c: (
-        str(draw(10)) if c.isdigit() else chr(97 + draw(26)) if c.islower() else chr(65 + draw(26)) if c.isupper() else c
-    )
+
+    def letter(c: str) -> str:
+        if c.isdigit():
+            return str(draw(10))
+        if c.islower() or c.isupper():
+            return chr((97 if c.islower() else 65) + draw(26))
+        # A letter without case becomes one of its neighbours in the character table.
+        near = [n for n in map(chr, range(ord(c) & ~63, (ord(c) & ~63) + 64)) if n.isalpha()] if c.isalpha() else [c]
+        return near[draw(len(near))]
+
     if kind == "email":
-        return "".join(map(letter, local)) + at + "".join(map(letter, domain.rpartition(".")[0])) + ".example"
+        # Short addresses have few surrogates of their own length.
+        more = "".join(chr(97 + draw(26)) for _ in range(attempt))
+        return "".join(map(letter, local)) + more + at + "".join(map(letter, domain.rpartition(".")[0])) + ".example"
     head = {"phone": 1, "account": 2}.get(kind, 0)  # country codes stay
     made = value[:head] + "".join(map(letter, value[head:]))
     if kind == "card":
@@ -119,7 +135,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
 
 def written_like(made: str, mention: str, kind: str) -> str:
     """A surrogate in the format of the mention that it replaces."""
-    if kind == "family" or kind.startswith("given"):
+    if kind in ("family", "given"):
         return made.upper() if mention.isupper() else made.capitalize()
     if kind in ("email", "ip"):
         return made
@@ -128,14 +144,14 @@ def written_like(made: str, mention: str, kind: str) -> str:
 
 
 def distinct_surrogates(values: DataFrame, key: bytes) -> DataFrame:
-    """One surrogate per (kind, value), none shared and none a value itself."""
+    """One surrogate per (kind, value, gender), none shared and none a value itself."""
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            made = [surrogate(k, v, key, a) for k, v, a in zip(rows["kind"], rows["value"], rows["attempt"], strict=True)]
-            yield rows.assign(surrogate=made)
+            columns = [rows[c] for c in ("kind", "value", "attempt", "gender")]
+            yield rows.assign(surrogate=[surrogate(k, v, key, a, g) for k, v, a, g in zip(*columns, strict=True)])
 
-    schema = "kind string, value string, attempt int, settled boolean, surrogate string"
+    schema = "kind string, value string, gender string, attempt int, settled boolean, surrogate string"
     state = values.withColumns({"attempt": F.lit(0), "settled": F.lit(False)})
     while True:
         drawn = staged(state.mapInPandas(draw, schema), "surrogates_drawn")
@@ -144,12 +160,14 @@ def distinct_surrogates(values: DataFrame, key: bytes) -> DataFrame:
         claims = claim("value", F.lit(0).alias("rank")).union(claim("surrogate", rank))
         owners = staged(claims.groupBy("kind", "surrogate").agg(F.min("c").alias("owner")), "surrogate_owners")
         own = (F.col("owner.rank") > 0) & (F.col("owner.value") == F.col("value"))
-        judged = drawn.join(owners, ["kind", "surrogate"]).select("kind", "value", "attempt", own.alias("settled"), "surrogate")
+        judged = drawn.join(owners, ["kind", "surrogate"]).select(
+            "kind", "value", "gender", "attempt", own.alias("settled"), "surrogate"
+        )
         judged = staged(judged, "surrogates")
         if judged.where(~F.col("settled")).isEmpty():
             return judged.select("kind", "value", "surrogate")
         again = F.when(F.col("settled"), F.col("attempt")).otherwise(F.col("attempt") + 1)
-        state = judged.select("kind", "value", again.alias("attempt"), "settled")
+        state = judged.select("kind", "value", "gender", again.alias("attempt"), "settled")
 
 
 def replace_personal(
@@ -165,10 +183,12 @@ def replace_personal(
     text = F.col(text_column)
     may_hold = F.coalesce(text.rlike(MAY_HOLD), F.lit(False))
     rows = docs.where(may_hold).select(row_key(F.col(id_column), text).alias("row_key"), text.alias("text"))
-    mentions = staged(
-        rows.mapInPandas(find, "row_key long, kind string, value string, start int, end int"), "personal_mentions"
-    )
-    made = distinct_surrogates(staged(mentions.select("kind", "value").distinct(), "personal_values"), key)
+    found = rows.mapInPandas(find, "row_key long, kind string, value string, start int, end int")
+    told = F.nullif(F.substring_index("kind", "-", -1), F.lit("n")).alias("told")
+    mentions = staged(found.withColumns({"told": told, "kind": F.substring_index("kind", "-", 1)}), "personal_mentions")
+    # One surrogate for a given name, however its owner is addressed.
+    values = mentions.groupBy("kind", "value").agg(F.coalesce(F.min("told"), F.lit("n")).alias("gender"))
+    made = distinct_surrogates(staged(values, "personal_values"), key)
     # One text's mentions come together; a repeated row's are the same and count once.
     spans = mentions.join(made, ["kind", "value"]).groupBy("row_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "kind", "surrogate"))).alias("spans")
@@ -199,7 +219,11 @@ def replace_personal(
 
 
 def surrogate_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents with surrogates for their personal data."""
+    """All documents with surrogates for their personal data.
+
+    The Spark setting ``spark.hitweave.surrogateKey`` holds the secret key. Without
+    one, each run draws its own, and its surrogates match no other run's.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    key = hashlib.sha256(b"hitweave surrogates").digest()
-    return replace_personal(docs, key)
+    key = spark.conf.get("spark.hitweave.surrogateKey", None)
+    return replace_personal(docs, key.encode() if key else os.urandom(32))

@@ -13,7 +13,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -159,6 +159,34 @@ def encoded(
                 yield batch.column(0).slice(a, b - a), ids, lengths + 1
 
 
+def piece_batches(
+    batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, max_length: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Tokenize batches of (id, text) and cut the ids into pieces, as ``token_pieces`` returns them."""
+    for doc_ids, ids, lengths in encoded(batches, tokenizer, end_id):
+        size = max_length or max(lengths.max(), 1)
+        counts = -(-lengths // size)
+        doc = np.repeat(np.arange(len(lengths)), counts)
+        piece = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+        left = np.repeat(lengths - (counts - 1) * size, counts)  # length of the first piece
+        start = np.where(piece > 0, left + (piece - 1) * size, 0)
+        length = np.where(piece > 0, size, left)
+        offsets = np.concatenate([[0], np.cumsum(length)])
+        raw = memoryview(ids).cast("B")
+        crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in pairwise(offsets.tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [
+                doc_ids.take(pa.array(doc)), pa.array(piece.astype("int32")), pa.array(start), pa.array(length),
+                pa.ListArray.from_arrays(pa.array(offsets.astype("int32")), pa.array(ids.view("<i4"))),
+                pa.array(crc, pa.int64()),
+            ],
+            ["doc_id", "piece", "start", "length", "ids", "ids_crc32"],
+        )
+
+
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer: str,
@@ -166,37 +194,18 @@ def token_pieces(
     max_length: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+    schema: str = PIECES,
 ) -> DataFrame:
     """Each document's ids with ``end_id`` after them, cut into pieces of ``max_length``.
 
     All pieces but a document's first are full. Columns: doc_id, piece, start
     (ids before it), length, ids, ids_crc32 (of the ids as little-endian
-    unsigned 32-bit integers). ``tokenizer`` is the contents of a tokenizer file.
+    unsigned 32-bit integers). ``tokenizer`` is the contents of a tokenizer
+    file. ``then`` works on the pieces in the same process and gives rows of ``schema``.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, lengths in encoded(batches, tokenizer, end_id):
-            size = max_length or max(lengths.max(), 1)
-            counts = -(-lengths // size)
-            doc = np.repeat(np.arange(len(lengths)), counts)
-            piece = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-            left = np.repeat(lengths - (counts - 1) * size, counts)  # length of the first piece
-            start = np.where(piece > 0, left + (piece - 1) * size, 0)
-            length = np.where(piece > 0, size, left)
-            offsets = np.concatenate([[0], np.cumsum(length)])
-            raw = memoryview(ids).cast("B")
-            crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in pairwise(offsets.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    doc_ids.take(pa.array(doc)), pa.array(piece.astype("int32")), pa.array(start), pa.array(length),
-                    pa.ListArray.from_arrays(pa.array(offsets.astype("int32")), pa.array(ids.view("<i4"))),
-                    pa.array(crc, pa.int64()),
-                ],
-                ["doc_id", "piece", "start", "length", "ids", "ids_crc32"],
-            )
-
     rows = docs.select(F.col(id_column).cast("long"), F.col(text_column))
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long")
+    return rows.mapInArrow(lambda batches: then(piece_batches(batches, tokenizer, end_id, max_length)), schema)
 
 
 def in_id_order(docs: DataFrame, id_column: str, text_column: str, part_bytes: int = 16_000_000) -> DataFrame:
