@@ -10,8 +10,9 @@ texts is either found or already connected through others.
 3. The class with the smallest hash leads a shingle. Classes are compared with
    the leader that they share most of these shingles with. This connects most
    of a large group of near copies without comparing its pairs.
-4. The token-group matrix: classes with the same leader are similar, linked or
-   not, and form groups of bounded size. The matrix holds the union of each
+4. The token-group matrix: classes that share many leading shingles with the same
+   leader are similar, linked or not, and form groups of bounded size; others
+   stand alone, so that a group's union is not much larger than its members. The matrix holds the union of each
    group's shingles, as bits. A class that shares a leading shingle with a group
    where others are connected is held against that union, which bounds its
    overlap with every member. Only groups that can reach the threshold are
@@ -51,6 +52,8 @@ MOST_COMMON = 500_000
 # Most members, on average, and shingles of one row of the token-group matrix.
 GROUP_PART = 256
 PART_SHINGLES = 1 << 20
+# A class joins its leader's group from this part of its leading shingles on.
+SIMILAR = 0.25
 # Classes that one task holds against the union and against the members of one group, on average.
 BOUNDED, COMPARED = 64, 256
 
@@ -297,13 +300,18 @@ def _near(n: Column, least: Column, most: Column) -> Column:
 
 
 def nearest_leaders(leads: DataFrame) -> DataFrame:
-    """cls and leader: the class of near size that leads most of its leading shingles (shingle, cls, n)."""
+    """cls, leader (the class of near size that leads most of its leading shingles) and whether it is ``similar``.
+
+    ``leads`` has columns shingle, cls and n.
+    """
     # Hashes decide, so that leaders vary between shingles, but similar classes have few.
     order = F.struct(F.xxhash64("cls"), F.col("cls").alias("leader"), F.col("n").alias("leader_n"))
     first = leads.groupBy("shingle").agg(F.min(order).alias("first")).select("shingle", "first.leader", "first.leader_n")
     near = (F.col("cls") != F.col("leader")) & _near(F.col("n"), F.col("leader_n"), F.col("leader_n"))
-    rows = leads.join(first, "shingle").where(near).groupBy("cls", "leader").count()
-    return rows.groupBy("cls").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    rows = leads.join(first, "shingle").where(near).groupBy("cls", "n", "leader").count()
+    most = F.max(F.struct("count", "leader")).alias("most")
+    similar = F.col("most.count") >= SIMILAR * F.col("n") * (WHOLE - PART) / WHOLE
+    return rows.groupBy("cls", "n").agg(most).select("cls", "most.leader", similar.alias("similar"))
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -334,9 +342,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     leaders = nearest.select(leader, F.col("leader").alias("cls"), F.col("leader").alias("grp")).distinct()
     groups = connected_components(open_groups(nearest.select("cls", leader, F.col("cls").alias("grp")), leaders, bits, texts))
 
-    # Classes with the same leader stand in one group, cut into parts of bounded size.
+    # Similar classes with the same leader stand in one group, cut into parts of bounded size.
     members = leads.select("cls", "n").distinct().join(nearest, "cls", "left")
-    members = members.select("cls", "n", F.coalesce("leader", "cls").alias("leader"))
+    members = members.select("cls", "n", F.when(F.col("similar"), F.col("leader")).otherwise(F.col("cls")).alias("leader"))
     count = F.ceil(F.greatest(F.count("*") / GROUP_PART, F.sum("n") / PART_SHINGLES))
     counts = staged(members.groupBy("leader").agg(count.alias("parts")), "group_sizes")
     part = F.concat_ws("/", "leader", F.pmod(F.xxhash64("cls"), "parts")).alias("part")
