@@ -10,9 +10,13 @@ id, so a replayed batch is recognised and skipped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hitweave.functions import params
 from hitweave.operators import cart as ct
@@ -40,6 +44,12 @@ def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
     )
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Use RocksDB for state, unless the session names a state store already."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+
+
 def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -80,60 +90,52 @@ def cart_sync_stream(
 # --- first-seen ledger rows from a stream of snapshot exports ---------------
 
 
-class FirstSeenLedger:
-    """Ledger rows emitted the first time their transaction minute and amount appear.
+def first_seen_rows(snapshots: DataFrame, horizon_days: int = lg.RETENTION_DAYS) -> DataFrame:
+    """Ledger rows of a stream, each the first time that its transaction minute and amount appear.
 
-    The emitted rows double as the deduplication state: a batch's first-seen
-    rows are checked, null-safe, against the rows emitted within the horizon
-    before the batch's oldest export, so older entries are forgotten and the
-    check reads only recent files.
+    One entry of state per minute and amount, holding no rows, lasts until event
+    time is ``horizon_days`` past its newest export. Within a micro-batch the first-seen
+    rule decides: the earliest export, then a known amount, which
+    ``dropDuplicatesWithinWatermark`` cannot tell apart.
     """
+    timed = snapshots.withColumns(
+        {"exported": F.timestamp_seconds("export_id"), "amount": lg.revenue_or_zero()}
+    ).withWatermark("exported", f"{horizon_days} days")
 
-    def __init__(self, spark: SparkSession, root: str, horizon_days: int = lg.RETENTION_DAYS):
-        self.rows = VersionedTable(spark, f"{root}/first_seen", lg.LEDGER_SCHEMA)
-        self.horizon = horizon_days * SECONDS_PER_DAY
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.rows.has_run(batch_id):
-            return
-        candidates = lg.first_seen(batch.select(*lg.LEDGER_COLUMNS)).persist()
-        oldest = candidates.agg(F.min("export_id")).first()[0]
-        if oldest is None:
-            self.rows.set_props({}, run=batch_id)
-            candidates.unpersist()
+    def first(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
             return
-        recent = self.rows.read().where(F.col("export_id") >= F.lit(oldest - self.horizon))
-        keys = [*lg.ENTRY_KEYS, "_amount"]
-        new = candidates.withColumn("_amount", lg.revenue_or_zero()).alias("n")
-        old = recent.withColumn("_amount", lg.revenue_or_zero()).alias("o")
-        cond = [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
-        fresh = new.join(old, cond, "left_anti").select(*[F.col(f"n.{c}").alias(c) for c in lg.LEDGER_COLUMNS])
-        self.rows.append(fresh, run=batch_id)
-        self.rows.compact(MAX_SEGMENTS)
-        candidates.unpersist()
+        best, newest = None, 0
+        for part in rows:
+            newest = max(newest, int(part["export_id"].max()))
+            part = part if best is None else pd.concat([best, part])
+            best = part.assign(unknown=part["revenue"].isna()).sort_values(["export_id", "unknown"]).head(1)[lg.LEDGER_COLUMNS]
+        if not state.exists:
+            yield best
+        state.update((newest,))
+        state.setTimeoutTimestamp(max(newest * 1000, state.getCurrentWatermarkMs()) + 1)
+
+    return timed.groupBy(*lg.ENTRY_KEYS, "amount").applyInPandasWithState(
+        first, lg.LEDGER_SCHEMA, "newest long", "append", GroupStateTimeout.EventTimeTimeout
+    )
 
 
 def first_seen_stream(
     spark: SparkSession,
     snapshots_folder: str,
-    root: str,
+    out: str,
     checkpoint: str,
     horizon_days: int = lg.RETENTION_DAYS,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Deduplicate snapshot export files into first-seen ledger rows as they arrive.
-
-    ``dropDuplicatesWithinWatermark`` would keep whichever copy arrives
-    first; within one export the first-seen rule prefers a non-NULL amount,
-    so each batch is reduced with the same aggregate as the batch job and
-    then checked against recent state.
-    """
+    """Write first-seen ledger rows to Parquet at ``out`` as snapshot exports arrive, each exactly once."""
     configure(spark)
-    ledger = FirstSeenLedger(spark, root, horizon_days)
-    schema = f"days_back int, {lg.LEDGER_SCHEMA}"
-    stream = file_stream(spark, snapshots_folder, schema, files_per_batch)
-    return _run(stream.writeStream.foreachBatch(ledger.apply), checkpoint, available_now)
+    _keep_state_on_disk(spark)
+    stream = file_stream(spark, snapshots_folder, f"days_back int, {lg.LEDGER_SCHEMA}", files_per_batch)
+    writer = first_seen_rows(stream, horizon_days).writeStream.outputMode("append").format("parquet")
+    return _run(writer.option("path", out), checkpoint, available_now)
 
 
 # --- one-minute purchase revenue, emitted when each minute closes -----------
@@ -184,8 +186,7 @@ def revenue_by_minute_stream(
     checkpointed changes) rather than on the JVM heap.
     """
     configure(spark)
-    if spark.conf.get(STATE_STORE_SETTING, None) is None:
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    _keep_state_on_disk(spark)
     events = file_stream(spark, events_folder, SCHEMAS["web_events"], files_per_batch)
     writer = revenue_by_minute(events, lateness).writeStream.outputMode("append").format("parquet")
     return _run(writer.option("path", out), checkpoint, available_now)

@@ -83,12 +83,31 @@ def test_first_seen_stream_restarts_without_repeats(spark, tmp_path, scale):
         tmp_path, f"{tables}/revenue_snapshots.parquet", "export_id",
         lambda feed: jobs.first_seen_stream(spark, feed, out, checkpoint, files_per_batch=5),
     )
-    got = jobs.FirstSeenLedger(spark, out).rows.read()
+    got = spark.read.schema(lg.LEDGER_SCHEMA).parquet(out)
     want = lg.first_seen(spark.read.parquet(f"{tables}/revenue_ledger.parquet").limit(0).unionByName(
         spark.read.parquet(f"{tables}/revenue_snapshots.parquet").select(*lg.LEDGER_COLUMNS)))
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_first_seen_state_expires_after_the_horizon(spark, tmp_path):
+    day = 86_400
+    # One entry seen again within the hour, others weeks later, and then the first one again.
+    exports = [(day, "a"), (day + 3600, "a"), (20 * day, "b"), (20 * day + 3600, "c"), (21 * day, "a")]
+    feed = tmp_path / "feed"
+    for i, (export_id, order) in enumerate(exports):
+        row = spark.createDataFrame([(1, export_id, "1970010100", 0, None, order, None)], f"days_back int, {lg.LEDGER_SCHEMA}")
+        row.coalesce(1).write.mode("append").parquet(str(feed))
+        for file in feed.glob("*.parquet"):
+            if file.stat().st_mtime > 1_700_000_000:
+                os.utime(file, (1_600_000_000 + i, 1_600_000_000 + i))
+    out = str(tmp_path / "out")
+    query = jobs.first_seen_stream(spark, str(feed), out, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    found = {(r["export_id"], r["transaction_id"]) for r in spark.read.schema(lg.LEDGER_SCHEMA).parquet(out).collect()}
+    assert found == {(day, "a"), (20 * day, "b"), (20 * day + 3600, "c"), (21 * day, "a")}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
 @pytest.mark.parametrize("scale", ["odd"])
 def test_revenue_stream_restarts_and_matches_batch_grouping(spark, tmp_path, scale):
     import pyarrow as pa
