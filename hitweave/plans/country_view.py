@@ -69,7 +69,7 @@ def all_country_session_view(
     # tasks and merges small ones, without the sampling pass of a range exchange.
     arranged = view.hint("rebalance", "region", "Country")
     arranged.write.mode("overwrite").partitionBy("region", "Country").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(view.schema).parquet(path)  # a view without rows has no file to take it from
     return back.select(*columns_of("web_events"), "visitStartTime", "Country", "Local_Date", "UTC_Date")
 
 

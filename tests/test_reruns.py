@@ -102,6 +102,13 @@ def test_redelivered_page_view_does_not_engage_a_session(spark, tmp_path):
     assert (row["sessions"], row["engaged_sessions"]) == (1, 0)
 
 
+def test_view_of_all_countries_without_rows(spark, tmp_path):
+    for name in ("web_events", "country_zones"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    view = country_view.all_country_session_view(spark, str(tmp_path))
+    assert view.collect() == [] and "Local_Date" in view.columns
+
+
 def test_days_without_new_events_keep_their_files(spark, tmp_path):
     zones = spark.createDataFrame([("us", "LAM", "America/Los_Angeles")], SCHEMAS["country_zones"])
     view = jobs.IncrementalCountryView(spark, str(tmp_path), zones, "LAM", "us", "20230603")
