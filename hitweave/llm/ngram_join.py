@@ -28,7 +28,7 @@ class. Rows without an id are left out of the join and kept by
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -54,6 +54,8 @@ GROUP_PART = 256
 PART_SHINGLES = 1 << 20
 # A class joins its leader's group from this part of its leading shingles on.
 SIMILAR = 0.25
+# Places of the bit map that tells which texts to read again: 8 MB, whatever the number of documents.
+ID_PLACES = 1 << 26
 # Classes that one task holds against the union and against the members of one group, on average.
 BOUNDED, COMPARED = 64, 256
 
@@ -123,7 +125,7 @@ def _print(shingles: np.ndarray) -> int:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and fingerprint of each document; also rows of common shingles (doc_id NULL)."""
+    """doc_id, n, print and token bits of each document's set; also rows of common shingles (doc_id NULL)."""
 
     def common(sets: list[np.ndarray]) -> pa.RecordBatch:
         shingles = np.concatenate([np.empty(0, "uint64"), *sets])
@@ -134,7 +136,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         shingles, counts = np.unique(shingles, return_counts=True)
         return pa.RecordBatch.from_pydict({
             "doc_id": pa.nulls(len(shingles), pa.int64()), "n": pa.array(counts, pa.int64()),
-            "print": pa.array(shingles.view("int64")),
+            "print": pa.array(shingles.view("int64")), "bits": pa.nulls(len(shingles), pa.binary()),
         })
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,6 +145,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(ids, pa.int64()), "n": pa.array(map(len, sets), pa.int64()),
                 "print": pa.array(map(_print, sets), pa.int64()),
+                "bits": pa.array([token_bits(s).tobytes() for s in sets], pa.binary()),
             })
             held.append(np.concatenate(sets))
             size += len(held[-1])
@@ -151,7 +154,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 size = 0
         yield common(held)
 
-    return docs.mapInArrow(measure, "doc_id long, n long, print long")
+    return docs.mapInArrow(measure, "doc_id long, n long, print long, bits binary")
 
 
 def leading_shingles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -203,20 +206,40 @@ def most_shared(n: int, own: np.ndarray, union: np.ndarray) -> int:
     return n - int(np.bitwise_count(own & ~_resized(union, len(own))).sum())
 
 
-def class_sets(texts: DataFrame, classes: DataFrame, form: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """cls, n and shingles, written by ``form``, of the documents that stand for ``classes`` (cls)."""
+def likely_rows(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is among ``classes`` (cls), and few others.
+
+    Ids are hashed to places of one bit map of fixed size, which is broadcast,
+    so that most other texts are dropped where they are read, before a shuffle.
+    The more classes there are, the more other texts pass.
+    """
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(ID_PLACES)) + 1
+
+    maps = classes.select(place("cls").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    maps = maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("places"))
+    placed = texts.select(
+        "*", F.bitmap_bucket_number(place("doc_id")).alias("bucket"), F.bitmap_bit_position(place("doc_id")).alias("bit")
+    )
+    marked = F.expr("getbit(cast(conv(hex(substring(places, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) = 1")
+    return placed.join(F.broadcast(maps), "bucket").where(marked).select(*texts.columns)
+
+
+def class_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """cls and shingles (64-bit hashes) of the documents that stand for ``classes`` (cls)."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches):
             yield pa.RecordBatch.from_pydict({
-                "cls": pa.array(ids, pa.int64()), "n": pa.array(map(len, sets), pa.int64()),
-                "shingles": pa.array([form(s).tobytes() for s in sets], pa.binary()),
+                "cls": pa.array(ids, pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
             })
 
     classes = staged(classes.distinct(), "compared_classes")
-    wanted = texts.join(classes, texts["doc_id"] == classes["cls"], "left_semi")
+    # An inner join, since a semi-join would be moved ahead of the bit map.
+    wanted = likely_rows(texts, classes).join(classes, F.col("doc_id") == F.col("cls")).select("doc_id", "text")
     # A repeated id may also have a row without words.
-    return staged(wanted.mapInArrow(hashed, "cls long, n long, shingles binary").where("n > 0"), name)
+    return staged(wanted.mapInArrow(hashed, "cls long, shingles binary").where("octet_length(shingles) > 0"), "ngram_sets")
 
 
 def group_matrix(parts: DataFrame, bits: DataFrame) -> DataFrame:
@@ -288,7 +311,7 @@ def open_groups(asked: DataFrame, parts: DataFrame, bits: DataFrame, texts: Data
     held, unions = _dealt(asked.join(bits, "cls"), matrix, BOUNDED)
     able = staged(held.join(unions, ["part", "block"]).mapInPandas(bound, "cls long, part string, grp long"), "able_groups")
     opened = staged(parts.join(able.select("part").distinct(), "part", "left_semi").select("part", "cls", "grp"), "opened_groups")
-    sets = class_sets(texts, able.select("cls").union(opened.select("cls")), np.asarray, "ngram_sets").drop("n")
+    sets = class_sets(texts, able.select("cls").union(opened.select("cls")))
     rows, members = _dealt(able.join(sets, "cls"), opened.join(sets, "cls"), COMPARED)
     both = rows.groupBy("part", "block").cogroup(members.groupBy("part", "block"))
     return staged(both.applyInPandas(compare, "a long, b long"), "ngram_links")
@@ -335,7 +358,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
     leads = staged(leads.where("lo < hi").select("shingle", "print").distinct(), "shared_shingles")
     leads = staged(leads.join(classes.drop("copies"), "print").select("shingle", "cls", "n"), "class_leads")
-    bits = class_sets(texts, leads.select("cls"), token_bits, "ngram_bits")
+    bits = prints.where("n > 0").select(F.col("doc_id").alias("cls"), "n", F.col("bits").alias("shingles"))
+    bits = staged(bits.join(leads.select("cls").distinct(), "cls", "left_semi"), "ngram_bits")
 
     nearest = staged(nearest_leaders(leads), "nearest_leaders")
     leader = F.col("leader").cast("string").alias("part")
