@@ -15,7 +15,8 @@ texts is either found or already connected through others.
    stand alone, so that a group's union is not much larger than its members. The matrix holds the union of each
    group's shingles, as bits. A class that shares a leading shingle with a group
    where others are connected is held against that union, which bounds its
-   overlap with every member. Only groups that can reach the threshold are
+   overlap with every member. Pairs whose first shared shingle comes too late
+   in either set are left out. Only groups that can reach the threshold are
    opened: their members' sets are read and compared.
 
 Words are runs of characters other than ASCII white space, A-Z in lower case.
@@ -158,7 +159,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def leading_shingles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """The shingles of each set that a linked set must share one of: shingle, print.
+    """The shingles of each set that a linked set must share one of: shingle, print, and how many are ``left`` from it on.
 
     ``common`` holds the most common shingles, sorted by hash, with their
     counts. Of the copies of one set that a task reads, one has rows.
@@ -180,11 +181,13 @@ def leading_shingles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) ->
                     own = own[np.argsort(weight, kind="stable")] if weight.any() else own
                 chosen.append(own[:n])
             if chosen:
+                left = [np.arange(len(s), len(s) - len(c), -1) for s, c in zip(fresh.values(), chosen, strict=True)]
                 yield pa.RecordBatch.from_pydict({
                     "shingle": np.concatenate(chosen).view("int64"), "print": np.repeat(list(fresh), list(map(len, chosen))),
+                    "left": np.concatenate(left).astype("int32"),
                 })
 
-    return docs.mapInArrow(lead, "shingle long, print long")
+    return docs.mapInArrow(lead, "shingle long, print long, left int")
 
 
 def token_bits(shingles: np.ndarray) -> np.ndarray:
@@ -322,6 +325,15 @@ def _near(n: Column, least: Column, most: Column) -> Column:
     return (WHOLE * n >= PART * least) & (WHOLE * most >= PART * n)
 
 
+def _reachable(n: Column, least: Column, left: Column) -> Column:
+    """Whether a set of ``n`` can link with one of at least ``least`` shingles if they share none before the last ``left``.
+
+    All sets have their shingles in the same order, so this holds at the first one that two linked sets share.
+    """
+    smallest = F.greatest(WHOLE * least, PART * n)  # times WHOLE
+    return (WHOLE + PART) * WHOLE * left.cast("long") >= PART * (WHOLE * n + smallest)
+
+
 def nearest_leaders(leads: DataFrame) -> DataFrame:
     """cls, leader (the class of near size that leads most of its leading shingles) and whether it is ``similar``.
 
@@ -354,10 +366,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # Shingles that lead in more than one class. All leading shingles are shuffled once.
     same = Window.partitionBy("shingle")
     leads = leading_shingles(texts, (hashes[order], counts[order])).select(
-        "shingle", "print", F.min("print").over(same).alias("lo"), F.max("print").over(same).alias("hi")
+        "shingle", "print", "left", F.min("print").over(same).alias("lo"), F.max("print").over(same).alias("hi")
     )
-    leads = staged(leads.where("lo < hi").select("shingle", "print").distinct(), "shared_shingles")
-    leads = staged(leads.join(classes.drop("copies"), "print").select("shingle", "cls", "n"), "class_leads")
+    leads = staged(leads.where("lo < hi").select("shingle", "print", "left").distinct(), "shared_shingles")
+    leads = staged(leads.join(classes.drop("copies"), "print").select("shingle", "cls", "n", "left"), "class_leads")
     bits = prints.where("n > 0").select(F.col("doc_id").alias("cls"), "n", F.col("bits").alias("shingles"))
     bits = staged(bits.join(leads.select("cls").distinct(), "cls", "left_semi"), "ngram_bits")
 
@@ -381,10 +393,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     rows = staged(leads.join(parts, "cls"), "grouped_leads")
     index = rows.groupBy("shingle", "part").agg(
-        F.max("rank").alias("largest"), F.min("n").alias("least"), F.max("n").alias("most")
+        F.max("rank").alias("largest"), F.min("n").alias("least"), F.max("n").alias("most"),
+        F.max("left").alias("room"),
     )
-    probe = rows.select("shingle", "cls", "rank", "grp", "n")
-    near = _near(F.col("n"), F.col("least"), F.col("most"))
+    probe = rows.select("shingle", "cls", "rank", "grp", "n", "left")
+    near = _near(F.col("n"), F.col("least"), F.col("most")) & _reachable(F.col("n"), F.col("least"), F.least("left", "room"))
     asked = staged(index, "shingle_groups").join(probe, "shingle").where((F.col("rank") < F.col("largest")) & near)
     asked = staged(asked.select("cls", "part", "grp").distinct(), "asked_groups")
     linked = connected_components(open_groups(asked, parts, bits, texts).union(groups))
