@@ -13,7 +13,7 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitweave.functions import params, timekeys
@@ -180,9 +180,7 @@ def backfill_ledger(
       count, so the copy is republished), hence the final clean copy is the
       first-seen of the final ledger;
     * the alerts are every distinct negative first-seen row the ledger had
-      after any run; the first-seen row of an entry can only change at a run
-      that appends to it or drops one of its rows, so only those runs are
-      evaluated, per entry.
+      after any run.
     """
     spark = snapshots.sparkSession
     schedule = replay_schedule(snapshots, rollover, retention_days)
@@ -197,31 +195,40 @@ def backfill_ledger(
 
 
 def _replayed_alerts(appended: DataFrame) -> DataFrame:
+    """Negative rows that were their entry's first seen row after some run.
+
+    An entry's versions are taken by export. Each is in the ledger from its
+    ``run`` until it expires, and comes first at some time unless earlier
+    exports were there all that while. Versions of one entry are at most as many
+    as the exports that hold it, whatever the data volume.
+    """
+    never = F.lit(2**62)
+    version = F.struct("export_id", F.col("run").alias("since"), F.coalesce("expires_at", never).alias("until"))
     # An entry's rows share one amount, so only negative rows can raise alerts.
-    entry = [*lg.ENTRY_KEYS, "_amount"]
-    versions = lg.negative(appended).select(
-        *lg.ENTRY_KEYS,
-        lg.revenue_or_zero().alias("_amount"),
-        "export_id", "revenue", "run", "expires_at",
-    ).distinct()
-    points = (
-        versions.select(*entry, F.col("run").alias("at"))
-        .unionByName(versions.where(F.col("expires_at").isNotNull()).select(*entry, F.col("expires_at").alias("at")))
-        .distinct()
+    entries = lg.negative(appended).groupBy(*lg.ENTRY_KEYS, "revenue").agg(
+        F.array_sort(F.collect_set(version)).alias("_versions")
     )
-    p, v = points.alias("p"), versions.alias("v")
-    same_entry = [F.col(f"p.{k}").eqNullSafe(F.col(f"v.{k}")) for k in entry]
-    present = (F.col("v.run") <= F.col("p.at")) & (
-        F.col("v.expires_at").isNull() | (F.col("p.at") < F.col("v.expires_at"))
-    )
-    joined = p.join(v, same_entry + [present], "inner")
-    row = F.struct(*[F.col(f"v.{c}").alias(c) for c in lg.LEDGER_COLUMNS])
-    order = F.struct(F.col("v.export_id"), F.col("v.revenue").isNull())
-    firsts = joined.groupBy(*[F.col(f"p.{k}") for k in entry], F.col("p.at")).agg(
-        F.min_by(row, order).alias("_row")
+
+    def step(acc: Column, new: Column) -> Column:
+        meets = lambda old: (old["since"] <= new["until"]) & (new["since"] <= old["until"])
+        met = F.filter(acc["taken"], meets)
+        whole = F.struct(
+            F.least(new["since"], F.array_min(met["since"])).alias("since"),
+            F.greatest(new["until"], F.array_max(met["until"])).alias("until"),
+        )
+        hidden = F.exists(met, lambda old: (old["since"] <= new["since"]) & (new["until"] <= old["until"]))
+        return F.struct(
+            F.array_append(F.filter(acc["taken"], lambda old: ~meets(old)), whole).alias("taken"),
+            F.when(hidden, acc["firsts"]).otherwise(F.array_append(acc["firsts"], new["export_id"])).alias("firsts"),
+        )
+
+    # Times taken by earlier exports, as spans that do not meet, and the exports that came first.
+    start = F.struct(
+        F.array().cast("array<struct<since:bigint,until:bigint>>").alias("taken"),
+        F.array().cast("array<bigint>").alias("firsts"),
     )
-    rows = firsts.select(*[F.col(f"_row.{c}").alias(c) for c in lg.LEDGER_COLUMNS])
-    return lg.negative(rows).distinct()
+    firsts = F.aggregate("_versions", start, step, lambda acc: F.array_distinct(acc["firsts"]))
+    return entries.withColumn("export_id", F.explode(firsts)).select(*lg.LEDGER_COLUMNS)
 
 
 def revenue_ledger_backfill(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -407,7 +414,7 @@ def missing_transactions_check(spark: SparkSession, tables: str, out: str | None
 
     New findings are appended to the missing-transactions table at ``out``,
     skipping rows reported before; nothing happens when the day has not
-    landed. Returns this run's findings.
+    landed. Returns this run's findings by hour, minute and country.
     """
     configure(spark)
     found = missing_transactions(spark, tables)
@@ -418,7 +425,7 @@ def missing_transactions_check(spark: SparkSession, tables: str, out: str | None
     columns = list(rc.MINUTE_KEYS) + ["revenue"]
     reported = VersionedTable(spark, out or workspace(spark, "missing_transactions"), FINDINGS_SCHEMA)
     reported.append(lg.new_rows_only(found, reported.read(), columns))
-    return found
+    return found.orderBy("hour_of_the_day", "minute", "Country")
 
 
 def ledger_vs_events_daily_reconciliation(spark: SparkSession, tables: str) -> DataFrame:

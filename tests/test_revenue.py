@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -112,6 +113,26 @@ def test_backfill_equals_run_by_run_replay(spark, scale):
     assert got == want
 
 
+def test_replayed_alerts_equal_a_look_at_every_run(spark):
+    """Versions that overlap, leave gaps, or are staged out of export order."""
+    draw = random.Random(2)
+    rows, want = [], set()
+    for n in range(150):
+        versions = []
+        for _ in range(draw.randint(1, 7)):
+            run = draw.randint(1, 20)
+            versions.append((draw.randint(1, 9), run, draw.choice([None, run + draw.randint(1, 8)])))
+        key = ("2024030110", n % 60, draw.choice([None, "us"]), f"T{n}", Decimal(-5))
+        rows += [(export, *key, run, until) for export, run, until in versions + versions[:1]]
+        for now in range(1, 30):
+            if present := [e for e, run, until in versions if run <= now and (until is None or now < until)]:
+                want.add((min(present), *key))
+    rows.append((1, "2024030110", 1, "us", "positive", Decimal(5), 1, None))
+    appended = spark.createDataFrame(rows, f"{lg.LEDGER_SCHEMA}, run bigint, expires_at bigint")
+    got = [tuple(r) for r in rv._replayed_alerts(appended).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_incremental_checks_equal_the_backfill(spark, tmp_path):
     """Running the check export by export with state on disk gives the one-pass result."""
     tables = tables_dir("sf0.001")
@@ -166,6 +187,8 @@ def test_staging_picks_view_by_clock():
 def test_missing_check_reports_once(spark, tmp_path):
     tables = tables_dir("sf0.01")
     out = str(tmp_path / "missing")
-    first = rv.missing_transactions_check(spark, tables, out=out).count()
+    found = rv.missing_transactions_check(spark, tables, out=out).collect()
+    order = [(r["hour_of_the_day"], r["minute"], r["Country"] or "") for r in found]
+    assert order == sorted(order)
     rv.missing_transactions_check(spark, tables, out=out)
-    assert spark.read.parquet(f"{out}/segment-*").count() == first
+    assert spark.read.parquet(f"{out}/segment-*").count() == len(found)
