@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -108,6 +109,20 @@ def test_first_seen_state_expires_after_the_horizon(spark, tmp_path):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
 
 
+def test_first_seen_entries_of_an_hour_share_state(spark, tmp_path):
+    """The groups of state do not grow with the entries; each entry still keeps its known amount."""
+    rows = [(1, 3600 + late, "1970010100", 0, None, str(i), None) for i in range(200) for late in (0, 1800)]
+    rows += [(1, 3600, "1970010100", 0, None, str(i), Decimal(0)) for i in range(200)]
+    feed = str(tmp_path / "feed")
+    spark.createDataFrame(rows, f"days_back int, {lg.LEDGER_SCHEMA}").coalesce(1).write.parquet(feed)
+    out = str(tmp_path / "out")
+    query = jobs.first_seen_stream(spark, feed, out, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    found = [(r["transaction_id"], r["export_id"], r["revenue"]) for r in spark.read.schema(lg.LEDGER_SCHEMA).parquet(out).collect()]
+    assert sorted(found) == sorted((str(i), 3600, Decimal(0)) for i in range(200))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 16
+
+
 @pytest.mark.parametrize("scale", ["odd"])
 def test_revenue_stream_restarts_and_matches_batch_grouping(spark, tmp_path, scale):
     import pyarrow as pa
