@@ -213,3 +213,15 @@ def test_compaction_keeps_rows_and_runs(spark, tmp_path):
     assert reopened.has_run(4) and spark_rows(reopened.read()) == before
     reopened.append(spark.createDataFrame([(4, "y")], "a bigint, b string"), run=4)
     assert spark_rows(reopened.read()) == before
+
+
+def test_a_new_run_is_looked_up_once(spark, tmp_path, monkeypatch):
+    from hitweave.sources.state import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"), "a bigint")
+    table.append(spark.createDataFrame([(1,)], "a bigint"), run=1)
+    reads, log = [], table._log
+    monkeypatch.setattr(table, "_log", lambda: reads.append(1) or log())
+    assert not table.has_run(2)
+    table.append(spark.createDataFrame([(2,)], "a bigint"), run=2)
+    assert table.has_run(2) and len(reads) == 1
