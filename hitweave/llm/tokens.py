@@ -47,7 +47,9 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if plain := PLAIN.fullmatch(word):
             letters, marks = plain.groups()
-            ids = self[letters] + self.encoder.bare[marks] if marks else self.encoder.letters(self.lead + letters)
+            if marks:  # put together anew each time, since every word occurs with many marks
+                return self[letters] + self.encoder.bare[marks]
+            ids = self.encoder.letters(self.lead + letters)
         else:
             line, newline, rest = word.partition("\n")
             if newline and line and rest and not line[-1].isspace() and not rest[0].isspace():
@@ -157,6 +159,8 @@ def encoded(
                 ids, lengths = encode(batch.column(1).slice(a, b - a))
                 ids = np.insert(ids, np.cumsum(lengths), np.uint32(end_id))
                 yield batch.column(0).slice(a, b - a), ids, lengths + 1
+    # The worker outlives its task; what Arrow keeps for later would be missing elsewhere on the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def piece_batches(
