surrogate_documents: look at a character once before trying every pattern

Symptom: Nearly all CPU time of surrogate_documents went into the filter that picks texts with possible personal data.
Evidence: Three passes over the texts took 523 of 560 task CPU seconds on 0.51 GB; at every character the filter tried "@", digits and 20 forms of address in turn.
Fix: The filter first checks that a character can begin a match, and only then tries the alternatives. It picks the same texts.
Effect: at 0.6 GB of input CPU 915 -> 396 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7478 -> 2522 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 24.25 -> 24.25 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 440 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -52,8 +52,10 @@ PERSONAL = re.compile(
     rf"|(?P<phone>(?<![\w.,])(?:{ABROAD}|{AT_HOME})(?!\w|\.\d))"
     rf"|\b(?P<title>{'|'.join(TITLES)})\b\.? (?P<name>{NAME}(?: {NAME})?)"
 )
-# What any of the patterns needs: texts without it are left alone unread.
-MAY_HOLD = rf"@|\d[ .()-]*\d|({'|'.join(TITLES)})"
+# What any of the patterns needs: texts without it are left alone unread. Every character of the corpus is tried, so
+# one look at it comes first, and only those that can begin a match are held against the alternatives.
+BEGINNINGS = "@0123456789" + "".join(sorted({title[0] for title in TITLES}))
+MAY_HOLD = rf"(?=[{BEGINNINGS}])(?:@|\d[ .()-]*\d|{'|'.join(TITLES)})"
 
 # Syllables of made-up names per script: consonants, vowels, and endings for m, f and n.
 SCRIPTS = {
