@@ -6,7 +6,8 @@ texts is either found or already connected through others.
 
 1. Documents with equal sets form a class; one of them stands for it.
 2. Shingles are put in one order, common ones last. Linked sets share a
-   shingle among the first fifth of each, so only these are compared.
+   shingle among the first fifth of each, so only these are compared. The first one that they
+   share is among the first ninth of the smaller set; shingles that no two sets can share first are left out.
 3. The class with the smallest hash leads a shingle. Classes are compared with
    the leader that they share most of these shingles with. This connects most
    of a large group of near copies without comparing its pairs.
@@ -53,7 +54,7 @@ MOST_COMMON = 500_000
 # Most members, on average, and shingles of one row of the token-group matrix.
 GROUP_PART = 256
 PART_SHINGLES = 1 << 20
-# A class joins its leader's group from this part of its leading shingles on.
+# A class joins its leader's group if they share this part of as many leading shingles as may be the first shared one.
 SIMILAR = 0.25
 # Places of the bit map that tells which texts to read again: 8 MB, whatever the number of documents.
 ID_PLACES = 1 << 26
@@ -159,7 +160,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def leading_shingles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """The shingles of each set that a linked set must share one of: shingle, print, and how many are ``left`` from it on.
+    """The shingles of each set that a linked set must share one of: shingle, print, n, and how many are ``left`` from it on.
 
     ``common`` holds the most common shingles, sorted by hash, with their
     counts. Of the copies of one set that a task reads, one has rows.
@@ -182,12 +183,13 @@ def leading_shingles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) ->
                 chosen.append(own[:n])
             if chosen:
                 left = [np.arange(len(s), len(s) - len(c), -1) for s, c in zip(fresh.values(), chosen, strict=True)]
+                rows = list(map(len, chosen))
                 yield pa.RecordBatch.from_pydict({
-                    "shingle": np.concatenate(chosen).view("int64"), "print": np.repeat(list(fresh), list(map(len, chosen))),
-                    "left": np.concatenate(left).astype("int32"),
+                    "shingle": np.concatenate(chosen).view("int64"), "print": np.repeat(list(fresh), rows),
+                    "n": np.repeat(list(map(len, fresh.values())), rows), "left": np.concatenate(left).astype("int32"),
                 })
 
-    return docs.mapInArrow(lead, "shingle long, print long, left int")
+    return docs.mapInArrow(lead, "shingle long, print long, n long, left int")
 
 
 def token_bits(shingles: np.ndarray) -> np.ndarray:
@@ -334,6 +336,23 @@ def _reachable(n: Column, least: Column, left: Column) -> Column:
     return (WHOLE + PART) * WHOLE * left.cast("long") >= PART * (WHOLE * n + smallest)
 
 
+def first_shared(leads: DataFrame) -> DataFrame:
+    """The rows of ``leads`` (shingle, print, n, left) at which two linked sets may share their first shingle.
+
+    The smaller of the two must have it early, and some set next in size must be near in size.
+    """
+    sized = Window.partitionBy("shingle").orderBy("n")
+    same = sized.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # one order, so one sort
+    n, left = F.col("n"), F.col("left")
+    marked = leads.select(
+        "*", F.lag("n").over(sized).alias("below"), F.lead("n").over(sized).alias("above"), F.min("n").over(same).alias("least"),
+        F.max(_reachable(n, n, left)).over(same).alias("early"),
+        F.min("print").over(same).alias("lo"), F.max("print").over(same).alias("hi"),
+    )
+    near = _near(n, F.col("below"), F.col("below")) | _near(n, F.col("above"), F.col("above"))
+    return marked.where(F.col("early") & near & _reachable(n, F.col("least"), left) & (F.col("lo") < F.col("hi")))
+
+
 def nearest_leaders(leads: DataFrame) -> DataFrame:
     """cls, leader (the class of near size that leads most of its leading shingles) and whether it is ``similar``.
 
@@ -345,7 +364,7 @@ def nearest_leaders(leads: DataFrame) -> DataFrame:
     near = (F.col("cls") != F.col("leader")) & _near(F.col("n"), F.col("leader_n"), F.col("leader_n"))
     rows = leads.join(first, "shingle").where(near).groupBy("cls", "n", "leader").count()
     most = F.max(F.struct("count", "leader")).alias("most")
-    similar = F.col("most.count") >= SIMILAR * F.col("n") * (WHOLE - PART) / WHOLE
+    similar = F.col("most.count") >= SIMILAR * F.col("n") * (WHOLE - PART) / (WHOLE + PART)
     return rows.groupBy("cls", "n").agg(most).select("cls", "most.leader", similar.alias("similar"))
 
 
@@ -364,11 +383,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     classes = staged(classes, "ngram_classes")
 
     # Shingles that lead in more than one class. All leading shingles are shuffled once.
-    same = Window.partitionBy("shingle")
-    leads = leading_shingles(texts, (hashes[order], counts[order])).select(
-        "shingle", "print", "left", F.min("print").over(same).alias("lo"), F.max("print").over(same).alias("hi")
-    )
-    leads = staged(leads.where("lo < hi").select("shingle", "print", "left").distinct(), "shared_shingles")
+    leads = first_shared(leading_shingles(texts, (hashes[order], counts[order])))
+    leads = staged(leads.select("shingle", "print", "left").distinct(), "shared_shingles")
     leads = staged(leads.join(classes.drop("copies"), "print").select("shingle", "cls", "n", "left"), "class_leads")
     bits = prints.where("n > 0").select(F.col("doc_id").alias("cls"), "n", F.col("bits").alias("shingles"))
     bits = staged(bits.join(leads.select("cls").distinct(), "cls", "left_semi"), "ngram_bits")
